@@ -7,9 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: runtime re-planning, skew splitting of hot join
-# keys and runtime (measured, not estimated) broadcast of small join sides.
+# keys and broadcast of small join sides only once adaptive execution has measured
+# them (static size estimates are off for exploded members and aggregated keys).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +22,14 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Apply ``RECOMMENDED_CONF`` for every key the application did not set at launch."""
+    launched = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if not launched.contains(key):
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
