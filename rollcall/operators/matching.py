@@ -12,7 +12,7 @@ adaptive skew-join handling, or the reduced side is broadcast when its measured
 is small. NULL keys never match.
 
 Rules whose left expressions are the same can share one join: the union of their
-right key sets answers "A or B" with a single lookup (see ``merge_rules``).
+right key sets answers "A or B" with a single lookup (``union_keys``, ``in_key_sets``).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from rollcall.functions.text import match_key
 
@@ -50,6 +51,34 @@ def text_rule(name, pairs, right_filter=None, left_filter=None, case_sensitive=F
     )
 
 
+# Rows whose key has a NULL part match nothing but are kept by left and anti joins;
+# they would all hash to one partition. They get a salt in 0..NULL_SPREAD-1 from a
+# hash of the row, matched rows salt 0, so the NULL group is split across tasks.
+NULL_SPREAD = 64
+
+
+def _row_hash(df: DataFrame) -> Column:
+    atomic = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    return F.pmod(F.xxhash64(*atomic), F.lit(NULL_SPREAD)) if atomic else F.lit(0)
+
+
+def lookup_join(left: DataFrame, left_exprs, right: DataFrame, right_cols, how: str = "left") -> DataFrame:
+    """Equi-join ``left`` (by expressions) to ``right`` (by column names).
+
+    ``how`` is ``left`` or ``left_anti``. Right columns must not clash with left
+    ones. Left rows with a NULL key part are spread over tasks (see NULL_SPREAD).
+    """
+    lk = [f"_lj_l{i}" for i in range(len(right_cols))]
+    keyed = left.withColumns(dict(zip(lk, left_exprs)))
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in lk])
+    keyed = keyed.withColumn("_lj_s", F.when(any_null, _row_hash(left)).otherwise(F.lit(0)))
+    salted = right.withColumn("_lj_rs", F.lit(0).cast("long"))
+    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, right_cols)])
+    cond = cond & (F.col("_lj_s") == F.col("_lj_rs"))
+    out = keyed.join(salted, cond, how)
+    return out.drop(*lk, "_lj_s", *(["_lj_rs"] if how != "left_anti" else []))
+
+
 def _keys(df: DataFrame, exprs, prefix: str, where: Column | None = None) -> DataFrame:
     names = [f"{prefix}{i}" for i in range(len(exprs))]
     keyed = df if where is None else df.where(where)
@@ -66,15 +95,12 @@ def flag_rule(left: DataFrame, right: DataFrame, rule: Rule, flag: str) -> DataF
     """Add boolean ``flag``: some right row equals this left row under ``rule``."""
     prefix = f"_{flag}_k"
     keys = right_keys(right, rule, prefix).withColumn(f"_{flag}_hit", F.lit(True))
-    n = len(rule.pairs)
-    lk = [f"_{flag}_l{i}" for i in range(n)]
-    left_keyed = left.withColumns({name: lhs for name, (lhs, _) in zip(lk, rule.pairs)})
-    cond = [F.col(a) == F.col(f"{prefix}{i}") for i, a in enumerate(lk)]
-    joined = left_keyed.join(keys, reduce(lambda a, b: a & b, cond), "left")
+    names = [f"{prefix}{i}" for i in range(len(rule.pairs))]
+    joined = lookup_join(left, [lhs for lhs, _ in rule.pairs], keys, names, "left")
     hit = F.coalesce(F.col(f"_{flag}_hit"), F.lit(False))
     if rule.left_filter is not None:
         hit = hit & F.coalesce(rule.left_filter, F.lit(False))
-    return joined.withColumn(flag, hit).drop(*lk, *[f"{prefix}{i}" for i in range(n)], f"_{flag}_hit")
+    return joined.withColumn(flag, hit).drop(*names, f"_{flag}_hit")
 
 
 def flag_any(left: DataFrame, right: DataFrame, rules, flag: str = "matched") -> DataFrame:
@@ -94,17 +120,14 @@ def anti_any(left: DataFrame, right: DataFrame, rules) -> DataFrame:
     for i, rule in enumerate(rules):
         prefix = f"_anti{i}_k"
         keys = right_keys(right, rule, prefix)
-        lk = [f"_anti{i}_l{j}" for j in range(len(rule.pairs))]
-        keyed = out.withColumns({name: lhs for name, (lhs, _) in zip(lk, rule.pairs)})
-        cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(f"{prefix}{j}") for j, a in enumerate(lk)])
+        names = [f"{prefix}{j}" for j in range(len(rule.pairs))]
+        lhs = [lhs for lhs, _ in rule.pairs]
         if rule.left_filter is not None:
             # A left row outside the rule's scope cannot match it: keep it unconditionally.
-            in_scope = keyed.where(F.coalesce(rule.left_filter, F.lit(False)))
-            out_scope = keyed.where(~F.coalesce(rule.left_filter, F.lit(False)))
-            keyed = in_scope.join(keys, cond, "left_anti").unionByName(out_scope)
+            scope = F.coalesce(rule.left_filter, F.lit(False))
+            out = lookup_join(out.where(scope), lhs, keys, names, "left_anti").unionByName(out.where(~scope))
         else:
-            keyed = keyed.join(keys, cond, "left_anti")
-        out = keyed.drop(*lk)
+            out = lookup_join(out, lhs, keys, names, "left_anti")
     return out
 
 
@@ -128,16 +151,12 @@ def union_keys(parts, names) -> DataFrame:
 
 def in_key_set(left: DataFrame, keys: DataFrame, left_exprs, flag: str) -> DataFrame:
     """Add boolean ``flag``: the left key tuple occurs in the distinct key set ``keys``."""
-    names = keys.columns
-    lk = [f"_{flag}_l{i}" for i in range(len(names))]
-    rk = [f"_{flag}_r{i}" for i in range(len(names))]
+    rk = [f"_{flag}_r{i}" for i in range(len(keys.columns))]
     right = keys.toDF(*rk).withColumn(f"_{flag}_hit", F.lit(True))
-    keyed = left.withColumns(dict(zip(lk, left_exprs)))
-    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, rk)])
     return (
-        keyed.join(right, cond, "left")
+        lookup_join(left, left_exprs, right, rk, "left")
         .withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False)))
-        .drop(*lk, *rk, f"_{flag}_hit")
+        .drop(*rk, f"_{flag}_hit")
     )
 
 
@@ -147,13 +166,8 @@ def in_key_sets(left: DataFrame, left_exprs, sets: dict) -> DataFrame:
     holding a hit column per flag, so the left side is shuffled once."""
     n = len(left_exprs)
     rk = [f"_ks_r{i}" for i in range(n)]
-    sides = []
-    for flag, keys in sets.items():
-        sides.append(keys.toDF(*rk).withColumn(f"_ks_{flag}", F.lit(True)))
+    sides = [keys.toDF(*rk).withColumn(f"_ks_{flag}", F.lit(True)) for flag, keys in sets.items()]
     right = reduce(lambda a, b: a.join(b, rk, "full"), sides)
-    lk = [f"_ks_l{i}" for i in range(n)]
-    keyed = left.withColumns(dict(zip(lk, left_exprs)))
-    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, rk)])
-    joined = keyed.join(right, cond, "left")
+    joined = lookup_join(left, left_exprs, right, rk, "left")
     joined = joined.withColumns({flag: F.coalesce(F.col(f"_ks_{flag}"), F.lit(False)) for flag in sets})
-    return joined.drop(*lk, *rk, *[f"_ks_{flag}" for flag in sets])
+    return joined.drop(*rk, *[f"_ks_{flag}" for flag in sets])

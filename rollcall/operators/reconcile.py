@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import full_name, initials, initials2, lookup_name, match_key
-from rollcall.operators.matching import anti_any, in_key_set, text_rule, union_keys
+from rollcall.operators.matching import anti_any, in_key_set, lookup_join, text_rule, union_keys
 
 # Teams whose members are soft-deleted when they leave list 1.
 TEAM_SCOPE = ("CDA", "DART", "DART/CARP", "Audit", "PFA", "CARP", "CAT")
@@ -95,14 +95,13 @@ def enrich_from_lookup(distro: DataFrame, employees: DataFrame, cs: bool = False
     lookup = employee_lookup(employees, cs).select(
         F.col("name_key").alias("_emp_key"), F.col("employee_id").alias("_emp_id")
     )
-    keyed = distro.withColumn(
-        "_lookup_key", _k(lookup_name("first_name", "maiden_name", "last_name"), cs)
+    joined = lookup_join(
+        distro, [_k(lookup_name("first_name", "maiden_name", "last_name"), cs)], lookup, ["_emp_key"]
     )
-    joined = keyed.join(lookup, F.col("_lookup_key") == F.col("_emp_key"), "left")
     return joined.withColumn(
         "employee_id",
         F.when(F.col("_emp_key").isNotNull(), F.col("_emp_id")).otherwise(F.col("employee_id")),
-    ).drop("_lookup_key", "_emp_key", "_emp_id")
+    ).drop("_emp_key", "_emp_id")
 
 
 def rename_targets(contacts: DataFrame, cs: bool = False) -> DataFrame:
@@ -124,9 +123,8 @@ def rename_targets(contacts: DataFrame, cs: bool = False) -> DataFrame:
 def apply_renames(distro: DataFrame, contacts: DataFrame, cs: bool = False) -> DataFrame:
     """Active rows matching a list-0 contact under N2 take its maiden and last name."""
     targets = rename_targets(contacts, cs)
-    keyed = distro.withColumns({"_f": _k("first_name", cs), "_l": _k("last_name", cs)})
-    joined = keyed.join(
-        targets, (F.col("_f") == F.col("_rn_f")) & (F.col("_l") == F.col("_rn_m")), "left"
+    joined = lookup_join(
+        distro, [_k("first_name", cs), _k("last_name", cs)], targets, ["_rn_f", "_rn_m"]
     )
     hit = (F.col("active") == 1) & F.col("_pair").isNotNull()
     return joined.withColumns(
@@ -134,7 +132,7 @@ def apply_renames(distro: DataFrame, contacts: DataFrame, cs: bool = False) -> D
             "maiden_name": F.when(hit, F.col("_pair.maiden_name")).otherwise(F.col("maiden_name")),
             "last_name": F.when(hit, F.col("_pair.last_name")).otherwise(F.col("last_name")),
         }
-    ).drop("_f", "_l", "_rn_f", "_rn_m", "_pair")
+    ).drop("_rn_f", "_rn_m", "_pair")
 
 
 def _presence_sets(contacts: DataFrame, strict: bool, cs: bool):
@@ -229,10 +227,7 @@ def reconcile_distro(distro: DataFrame, contacts: DataFrame, employees: DataFram
             "full",
         )
     )
-    keyed = roster.withColumns({"_f": _k("first_name", cs), "_l": _k("last_name", cs)})
-    joined = keyed.join(
-        name_side, (F.col("_f") == F.col("_nk_f")) & (F.col("_l") == F.col("_nk_l")), "left"
-    )
+    joined = lookup_join(roster, [_k("first_name", cs), _k("last_name", cs)], name_side, ["_nk_f", "_nk_l"])
     renamed = (F.col("active") == 1) & F.col("_pair").isNotNull()
     joined = joined.withColumns(
         {
@@ -242,7 +237,7 @@ def reconcile_distro(distro: DataFrame, contacts: DataFrame, employees: DataFram
                 F.coalesce(F.col("_pre_hit"), F.lit(False))
             ),
         }
-    ).drop("_f", "_l", "_nk_f", "_nk_l", "_pre_hit", "_pair", "_post_hit")
+    ).drop("_nk_f", "_nk_l", "_pre_hit", "_pair", "_post_hit")
     flagged = in_key_set(joined, emails, [_k("email", cs)], "_n3")
     return flagged.withColumn("active", apply_activity(F.col("_n12") | F.col("_n3"))).drop("_n12", "_n3")
 
@@ -280,9 +275,7 @@ def initials_taken(team: DataFrame, cs: bool = False) -> DataFrame:
 def with_collisions(team: DataFrame, people: DataFrame, cs: bool = False) -> DataFrame:
     """Add ``initials2`` and ``colliding_rows``: team rows whose initials equal it."""
     keyed = people.withColumn("initials2", initials2("first_name", "last_name"))
-    joined = keyed.join(
-        initials_taken(team, cs), _k(F.col("initials2"), cs) == F.col("_ini_key"), "left"
-    )
+    joined = lookup_join(keyed, [_k(F.col("initials2"), cs)], initials_taken(team, cs), ["_ini_key"])
     return joined.withColumn("colliding_rows", F.coalesce(F.col("_ini_rows"), F.lit(0))).drop(
         "_ini_key", "_ini_rows"
     )

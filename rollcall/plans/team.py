@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import full_name, initials, match_key
 from rollcall.operators import reconcile as rc
+from rollcall.operators.matching import lookup_join
 from rollcall.plans import inputs
 from rollcall.plans.sync_sql import FN, K, SCOPE, _t_rules
 from rollcall.plans.contacts import STAGED_CONTACTS_SQL
@@ -168,8 +169,7 @@ def returners_blocked(team: DataFrame, people: DataFrame) -> DataFrame:
 
     def look(df, table, on, suffix):
         t = table.select(*[F.col(a).alias(f"{a}{suffix}") for a in table.columns])
-        cond = reduce_and([F.col(l) == F.col(f"{r}{suffix}") for l, r in on])
-        return df.join(t, cond, "left")
+        return lookup_join(df, [F.col(c) for c, _ in on], t, [f"{r}{suffix}" for _, r in on])
 
     j = look(keyed, by_e, [("_ce", "_e")], "_1")
     j = look(j, by_n, [("_ca", "_n")], "_2")

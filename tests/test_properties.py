@@ -129,3 +129,30 @@ def test_plans_have_no_nested_loops_or_python(spark, tables_small, name):
     plan = fn(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
     for bad in ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInArrow"]:
         assert bad not in plan, bad
+
+
+def test_null_keys_spread_over_tasks(spark):
+    from rollcall.operators.matching import lookup_join
+
+    conf = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    old = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        # A third of the rows carry a NULL key, as a hot group would.
+        left = spark.range(3000).select(
+            "id", F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise((F.col("id") % 50).cast("string")).alias("k")
+        )
+        right = spark.range(50).select(F.col("id").cast("string").alias("rk"), F.lit(True).alias("hit"))
+        out = lookup_join(left, [F.col("k")], right, ["rk"], "left")
+        nulls = out.where(F.col("k").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
+        assert nulls > 4
+        assert out.count() == 3000
+        assert out.where(F.col("hit")).count() == 2000
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
