@@ -139,7 +139,7 @@ def test_null_keys_spread_over_tasks(spark):
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    old = {k: spark.conf.get(k) for k in conf}
+    old = {k: spark.conf.get(k, None) for k in conf}
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
@@ -155,4 +155,7 @@ def test_null_keys_spread_over_tasks(spark):
         assert out.where(F.col("hit")).count() == 2000
     finally:
         for k, v in old.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
