@@ -22,7 +22,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StringType
 
 from rollcall.functions.text import match_key
 
@@ -52,8 +52,10 @@ def text_rule(name, pairs, right_filter=None, left_filter=None, case_sensitive=F
 
 
 # Rows whose key has a NULL part match nothing but are kept by left and anti joins;
-# they would all hash to one partition. They get a salt in 0..NULL_SPREAD-1 from a
-# hash of the row, matched rows salt 0, so the NULL group is split across tasks.
+# they would all hash to one partition. The first key part is therefore prefixed
+# on both sides: chr(1) + key for keyed rows, and chr(0) + a row hash in
+# 0..NULL_SPREAD-1 for rows with a NULL part. The prefixes never compare equal, so
+# matches are unchanged, and the NULL group is split across tasks.
 NULL_SPREAD = 64
 
 
@@ -66,17 +68,25 @@ def lookup_join(left: DataFrame, left_exprs, right: DataFrame, right_cols, how:
     """Equi-join ``left`` (by expressions) to ``right`` (by column names).
 
     ``how`` is ``left`` or ``left_anti``. Right columns must not clash with left
-    ones. Left rows with a NULL key part are spread over tasks (see NULL_SPREAD).
+    ones. Left rows with a NULL key part are spread over tasks (see NULL_SPREAD)
+    when the first key part is text.
     """
     lk = [f"_lj_l{i}" for i in range(len(right_cols))]
     keyed = left.withColumns(dict(zip(lk, left_exprs)))
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in lk])
-    keyed = keyed.withColumn("_lj_s", F.when(any_null, _row_hash(left)).otherwise(F.lit(0)))
-    salted = right.withColumn("_lj_rs", F.lit(0).cast("long"))
-    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, right_cols)])
-    cond = cond & (F.col("_lj_s") == F.col("_lj_rs"))
-    out = keyed.join(salted, cond, how)
-    return out.drop(*lk, "_lj_s", *(["_lj_rs"] if how != "left_anti" else []))
+    rcols = list(right_cols)
+    if isinstance(keyed.schema[lk[0]].dataType, StringType):
+        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in lk])
+        keyed = keyed.withColumn(
+            lk[0],
+            F.when(any_null, F.concat(F.lit(chr(0)), _row_hash(left).cast("string"))).otherwise(
+                F.concat(F.lit(chr(1)), F.col(lk[0]))
+            ),
+        )
+        right = right.withColumn("_lj_r0", F.concat(F.lit(chr(1)), F.col(rcols[0])))
+        rcols[0] = "_lj_r0"
+    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, rcols)])
+    out = keyed.join(right, cond, how)
+    return out.drop(*lk, *(["_lj_r0"] if how != "left_anti" and rcols[0] == "_lj_r0" else []))
 
 
 def _keys(df: DataFrame, exprs, prefix: str, where: Column | None = None) -> DataFrame:
