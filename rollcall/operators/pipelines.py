@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollcall.operators import reconcile as rc
+from rollcall.operators.contacts import stage_contacts
+from rollcall.session import cut_lineage
 
 
 def sync_distro(distro: DataFrame, contacts: DataFrame, employees: DataFrame, strict: bool = False) -> DataFrame:
@@ -31,3 +33,17 @@ def sync_team(team: DataFrame, contacts: DataFrame, strict: bool = False) -> Dat
         return team
     out = rc.reconcile_team(team, contacts, strict)
     return out.select(*rc.roster_columns(out))
+
+
+def sync_rosters(entries: DataFrame, distro: DataFrame, team: DataFrame, employees: DataFrame,
+                 strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Stage the export's contacts once and reconcile both rosters from them.
+
+    The staged batch is a reliable checkpoint in the session's checkpoint folder,
+    read by every step of both rosters. If the export yields no contacts, both
+    rosters come back unchanged. If only one list is empty, its roster is still
+    reconciled, so every in-scope member of that roster becomes absent: the guard
+    covers the whole batch, not each list.
+    """
+    contacts = cut_lineage(stage_contacts(entries))
+    return sync_distro(distro, contacts, employees, strict), sync_team(team, contacts, strict)

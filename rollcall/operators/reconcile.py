@@ -174,6 +174,22 @@ def apply_activity(present: Column) -> Column:
     )
 
 
+def reactivate_present(distro: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False) -> DataFrame:
+    """Set active from 0 to 1 on rows some contact matches; other rows unchanged."""
+    flagged = presence_flags(distro, contacts, strict, cs, "_present")
+    return flagged.withColumn(
+        "active", F.when((F.col("active") == 0) & F.col("_present"), F.lit(1)).otherwise(F.col("active"))
+    ).drop("_present")
+
+
+def deactivate_absent(distro: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False) -> DataFrame:
+    """Set active from 1 to 0 on rows no contact matches; any other value untouched."""
+    flagged = presence_flags(distro, contacts, strict, cs, "_present")
+    return flagged.withColumn(
+        "active", F.when((F.col("active") == 1) & ~F.col("_present"), F.lit(0)).otherwise(F.col("active"))
+    ).drop("_present")
+
+
 def refresh_activity(distro: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False) -> DataFrame:
     """Reactivate present rows and soft-delete absent ones, sharing one presence test."""
     flagged = presence_flags(distro, contacts, strict, cs, "_present")
@@ -305,6 +321,14 @@ def team_inserts(team: DataFrame, contacts: DataFrame, strict: bool = False, cs:
     )
 
 
+def insert_with_initials(team: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False) -> DataFrame:
+    """The team roster plus the rows ``team_inserts`` adds for new list-1 contacts.
+
+    Inserted rows have a NULL cat_id until ids are assigned.
+    """
+    return team.unionByName(team_inserts(team, contacts, strict, cs), allowMissingColumns=True)
+
+
 def team_presence(team: DataFrame, contacts: DataFrame, cs: bool = False, flag: str = "present") -> DataFrame:
     """Add boolean ``flag``: some list-1 contact matches the row under T1, T2 or T3."""
     in_list1 = _list(contacts, 1)

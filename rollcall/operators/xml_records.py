@@ -111,8 +111,18 @@ def malformed(docs: DataFrame) -> DataFrame:
     return docs.join(bad, "doc_id", "left_semi")
 
 
-def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True) -> DataFrame:
-    """One row per element named ``tag`` at any depth of every well-formed document.
+def _select(root, tag: str, path: str | None):
+    """Elements named ``tag`` at any depth (root included), or those ``path`` finds.
+
+    ``path`` is an ElementTree path relative to the root, such as 'contact' (children
+    of the root) or './/contact' (descendants).
+    """
+    return root.findall(path) if path is not None else root.iter(tag)
+
+
+def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True, path: str | None = None) -> DataFrame:
+    """One row per element named ``tag`` at any depth of every well-formed document
+    (or per element ``path`` selects).
 
     Columns: doc_id, position (1-based, document order) and fields, the flattened
     map; values lose outer white space when ``strip``.
@@ -125,7 +135,7 @@ def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True) -> D
     def emit(doc_id, root):
         if root is None:
             return
-        for pos, el in enumerate(root.iter(tag), start=1):
+        for pos, el in enumerate(_select(root, tag, path), start=1):
             found = flatten_into(el, {})
             if strip:
                 found = {k: v.strip() for k, v in found.items()}
@@ -134,10 +144,16 @@ def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True) -> D
     return _per_document(docs, emit, "doc_id bigint, position int, fields map<string,string>", schema)
 
 
-def read_xml_records(docs: DataFrame, tag: str = "contact", columns=None) -> DataFrame:
-    """Flattened records of every ``tag`` element, one string column per field name."""
-    columns = CONTACT_FIELDS if columns is None else columns
-    maps = contact_maps(docs, tag)
+def read_xml_records(docs: DataFrame, path: str | None = None, columns=None, tag: str = "contact") -> DataFrame:
+    """Flattened, stripped records of the selected elements.
+
+    Without ``columns`` the record is the ``fields`` map, because the names are
+    data-dependent; with ``columns`` one string column per requested name, NULL
+    when absent.
+    """
+    maps = contact_maps(docs, tag, path=path)
+    if columns is None:
+        return maps
     return maps.select("doc_id", "position", *[F.try_element_at("fields", F.lit(c)).alias(c) for c in columns])
 
 
@@ -151,11 +167,13 @@ def field_names(docs: DataFrame, tag: str = "contact") -> DataFrame:
     )
 
 
-def fold_xml_first(docs: DataFrame, tag: str = "contact", seed: dict | None = None) -> DataFrame:
+def fold_xml_first(docs: DataFrame, tag: str = "contact", seed: dict | None = None,
+                   path: str | None = None) -> DataFrame:
     """Per document, the ``tag`` children of the root folded into one map.
 
-    Seed entries win, then the first value in document order; values are not
-    stripped. One row per (doc_id, name, value); documents without such elements
+    ``path`` (an ElementTree path) overrides the default of the root's ``tag``
+    children. Seed entries win, then the first value in document order; values are
+    not stripped. One row per (doc_id, name, value); documents without such elements
     or not well-formed give no rows.
     """
     pa = _pa()
@@ -165,7 +183,7 @@ def fold_xml_first(docs: DataFrame, tag: str = "contact", seed: dict | None = No
     def emit(doc_id, root):
         if root is None:
             return
-        elements = root.findall(tag)
+        elements = root.findall(path if path is not None else tag)
         if not elements:
             return
         found = dict(start)

@@ -37,7 +37,7 @@ def quarantine_malformed_xml(spark: SparkSession, tables_dir: str, quarantine_di
 
 def parse_xml_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contact element flattened into the ten contact fields (stripped)."""
-    return xr.read_xml_records(_docs(spark, tables_dir))
+    return xr.read_xml_records(_docs(spark, tables_dir), columns=xr.CONTACT_FIELDS)
 
 
 def xml_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def load_contacts(spark: SparkSession, docs: DataFrame, target: str, error_log:
         bad.write.mode("overwrite").parquet(err_folder)
     if snapshots.committed(spark, rec_folder):
         return
-    records = xr.read_xml_records(docs).drop("doc_id", "position").distinct()
+    records = xr.read_xml_records(docs, columns=xr.CONTACT_FIELDS).drop("doc_id", "position").distinct()
     if snapshots.exists(spark, target):
         existing = spark.read.parquet(target).select(*xr.CONTACT_FIELDS)
         records = records.subtract(existing)

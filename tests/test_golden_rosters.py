@@ -140,3 +140,32 @@ def test_one_empty_list_still_reconciled(spark, inputs):
     out = sync_team(team, only_list0)
     statuses = {r["cat_id"]: r["status"] for r in out.collect()}
     assert statuses[1] == "InActive" and statuses[3] == "Active" and statuses[4] == "InActive"
+
+
+def test_single_steps_compose_to_sync(spark, inputs):
+    from rollcall.operators import reconcile as rc
+
+    contacts, distro, employees, team = inputs
+    d = rc.insert_missing(distro, contacts)
+    d = rc.enrich_from_lookup(d, employees)
+    d = rc.apply_renames(d, contacts)
+    d = rc.refresh_activity(d, contacts)
+    assert rows(d) == expected_distro(False)
+    split = rc.deactivate_absent(rc.reactivate_present(rc.apply_renames(
+        rc.enrich_from_lookup(rc.insert_missing(distro, contacts), employees), contacts), contacts), contacts)
+    assert rows(split) == expected_distro(False)
+    t = rc.deactivate_in_scope(rc.insert_with_initials(team, contacts), contacts)
+    assert rows(t) == expected_team(False)
+
+
+def test_dataframe_level_sync_rosters(spark, inputs):
+    from rollcall.operators.pipelines import sync_rosters
+
+    _, distro, employees, team = inputs
+    entries = spark.createDataFrame(
+        [(i, t, g, [(e, f, d, la, P)], None) for i, (t, g, e, f, d, la) in enumerate(MEMBERS)],
+        schemas.ADDRESS_ENTRIES,
+    )
+    new_distro, new_team = sync_rosters(entries, distro, team, employees, strict=True)
+    assert rows(new_distro) == expected_distro(True)
+    assert rows(new_team) == expected_team(True)
