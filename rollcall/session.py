@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     # Arrow batches to Python workers are bounded by bytes as well as rows, so a
     # batch of large XML documents stays small.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Stream state (one row per settings key) lives in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
