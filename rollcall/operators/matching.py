@@ -52,10 +52,11 @@ def text_rule(name, pairs, right_filter=None, left_filter=None, case_sensitive=F
 
 
 # Rows whose key has a NULL part match nothing but are kept by left and anti joins;
-# they would all hash to one partition. The first key part is therefore prefixed
-# on both sides: chr(1) + key for keyed rows, and chr(0) + a row hash in
-# 0..NULL_SPREAD-1 for rows with a NULL part. The prefixes never compare equal, so
-# matches are unchanged, and the NULL group is split across tasks.
+# they would all hash to one partition. Their first key part is replaced by a row
+# hash in 0..NULL_SPREAD-1 followed by a space. Join keys here are comparison keys
+# (``match_key``), whose trailing spaces are removed, so no right key ever ends in a
+# space and the replacement never matches; the right side is left as it is, so its
+# partitioning by key still serves the join. The NULL group is split across tasks.
 NULL_SPREAD = 64
 
 
@@ -65,28 +66,22 @@ def _row_hash(df: DataFrame) -> Column:
 
 
 def lookup_join(left: DataFrame, left_exprs, right: DataFrame, right_cols, how: str = "left") -> DataFrame:
-    """Equi-join ``left`` (by expressions) to ``right`` (by column names).
+    """Equi-join ``left`` (by key expressions) to ``right`` (by key column names).
 
-    ``how`` is ``left`` or ``left_anti``. Right columns must not clash with left
-    ones. Left rows with a NULL key part are spread over tasks (see NULL_SPREAD)
-    when the first key part is text.
+    ``how`` is ``left`` or ``left_anti``; right columns must not clash with left
+    ones. Keys are comparison keys (text without trailing spaces); left rows with a
+    NULL key part are spread over tasks (see NULL_SPREAD).
     """
     lk = [f"_lj_l{i}" for i in range(len(right_cols))]
     keyed = left.withColumns(dict(zip(lk, left_exprs)))
-    rcols = list(right_cols)
     if isinstance(keyed.schema[lk[0]].dataType, StringType):
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in lk])
         keyed = keyed.withColumn(
             lk[0],
-            F.when(any_null, F.concat(F.lit(chr(0)), _row_hash(left).cast("string"))).otherwise(
-                F.concat(F.lit(chr(1)), F.col(lk[0]))
-            ),
+            F.when(any_null, F.concat(_row_hash(left).cast("string"), F.lit(" "))).otherwise(F.col(lk[0])),
         )
-        right = right.withColumn("_lj_r0", F.concat(F.lit(chr(1)), F.col(rcols[0])))
-        rcols[0] = "_lj_r0"
-    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, rcols)])
-    out = keyed.join(right, cond, how)
-    return out.drop(*lk, *(["_lj_r0"] if how != "left_anti" and rcols[0] == "_lj_r0" else []))
+    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, right_cols)])
+    return keyed.join(right, cond, how).drop(*lk)
 
 
 def _keys(df: DataFrame, exprs, prefix: str, where: Column | None = None) -> DataFrame:
@@ -127,8 +122,11 @@ def flag_any(left: DataFrame, right: DataFrame, rules, flag: str = "matched") ->
 def anti_any(left: DataFrame, right: DataFrame, rules) -> DataFrame:
     """Left rows that no right row matches under any rule; left duplicates kept."""
     out = left
-    for i, rule in enumerate(rules):
-        prefix = f"_anti{i}_k"
+    for rule in rules:
+        # Rule-independent names: rules with the same right expressions (N1 and N2
+        # both read the roster's first and last names) build identical key sets,
+        # which Spark then computes once and reuses.
+        prefix = "_anti_k"
         keys = right_keys(right, rule, prefix)
         names = [f"{prefix}{j}" for j in range(len(rule.pairs))]
         lhs = [lhs for lhs, _ in rule.pairs]

@@ -37,15 +37,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with a declared schema and fail on files that do not conform.
 
-    Parquet: the footer schema is checked before the scan (a metadata read), then
-    the data is read with the declared schema, so no type is inferred. JSON is read
-    in FAILFAST mode, so a malformed record stops the read.
+    Parquet: the stored schema (one footer, a metadata read) must carry every
+    declared field with its declared type, or the read fails; the result has exactly
+    the declared columns in declared order. A data file whose column types differ
+    from the declared ones fails when it is scanned. JSON is read in FAILFAST mode,
+    so a malformed record stops the read.
     """
     if fmt == "parquet":
-        found = spark.read.parquet(path).schema
-        if not _conforms(schema, found):
+        df = spark.read.parquet(path)
+        if not _conforms(schema, df.schema):
             raise SchemaMismatch(f"{path} does not conform to {schema.simpleString()}")
-        return spark.read.schema(schema).parquet(path)
+        return df.select(*[f.name for f in schema.fields])
     return spark.read.schema(schema).option("mode", "FAILFAST").format(fmt).load(path)
 
 

@@ -23,3 +23,11 @@ CASES = [
 def test_matches_oracle(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_declared_read_fails_on_nonconforming(spark, scratch_dir):
+    from rollcall.sources.tables import SchemaMismatch, read_directory
+
+    spark.createDataFrame([(1, "EX")], "entry_id string, entry_type string").write.parquet(f"{scratch_dir}/bad")
+    with pytest.raises(SchemaMismatch):
+        read_directory(spark, f"{scratch_dir}/bad")
