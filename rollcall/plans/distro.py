@@ -151,6 +151,13 @@ SELECT lower(rtrim(email, ' ')) AS email_key, count(*) AS rows,
 FROM distro_roster WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
 
+HOT_MATCH_KEYS_SQL = """
+SELECT lower(rtrim(email, ' ')) AS email_key,
+       count(*) / (SELECT count(*) FROM distro_roster)::DOUBLE AS share
+FROM distro_roster WHERE email IS NOT NULL GROUP BY 1
+HAVING count(*) / (SELECT count(*) FROM distro_roster)::DOUBLE >= 0.0075
+"""
+
 NUMBER_ROWS_SQL = """
 SELECT *, (row_number() OVER (ORDER BY distro_id) - 1) AS linenumber FROM distro_roster
 """

@@ -243,3 +243,35 @@ def assign_cat_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = team.agg(F.coalesce(F.max("cat_id"), F.lit(0)).alias("m")).scalar()
     order = [F.col(c).asc_nulls_first() for c in ["email", "full_name", "initials", "phone"]]
     return assign_ids(synced, "cat_id", order, start)
+
+
+def pending_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of one default-mode reconciliation that the next run would rename.
+
+    Renaming needs an active row, and reactivation runs after renaming, so a person
+    who returns under a new surname is renamed only on the following run. These are
+    the active rows of the reconciled roster whose stored surname is a list-0
+    contact's maiden name (first names equal) and whose maiden or last name would
+    change: the work a second run has to do.
+    """
+    from rollcall.operators.matching import lookup_join
+
+    out, contacts = _distro_reconciled(spark, tables_dir)
+    if contacts.isEmpty():
+        return out.limit(0).select(
+            "distro_id", "first_name", "last_name",
+            F.col("maiden_name").alias("new_maiden_name"), F.col("last_name").alias("new_last_name"),
+        )
+    roster = out.select(*DISTRO_COLUMNS)
+    joined = lookup_join(
+        roster, [match_key("first_name"), match_key("last_name")], rc.rename_targets(contacts), ["_rn_f", "_rn_m"]
+    )
+    new_m, new_l = F.col("_pair.maiden_name"), F.col("_pair.last_name")
+    pending = (
+        (F.col("active") == 1)
+        & F.col("_pair").isNotNull()
+        & (~new_m.eqNullSafe(F.col("maiden_name")) | ~new_l.eqNullSafe(F.col("last_name")))
+    )
+    return joined.where(pending).select(
+        "distro_id", "first_name", "last_name", new_m.alias("new_maiden_name"), new_l.alias("new_last_name")
+    )

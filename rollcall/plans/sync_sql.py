@@ -224,3 +224,19 @@ SELECT (SELECT m FROM m) + row_number() OVER (ORDER BY email ASC NULLS FIRST, fu
        team, position, full_name, initials, status, phone, email
 FROM synced_team WHERE cat_id IS NULL
 """
+
+PENDING_RENAMES_SQL = STAGED_CONTACTS_SQL + distro_ctes(False) + f"""
+, p_target AS (
+  SELECT d.rid,
+         first(c.maiden_name ORDER BY c.maiden_name ASC NULLS FIRST, c.last_name ASC NULLS FIRST) AS t_maiden,
+         first(c.last_name ORDER BY c.maiden_name ASC NULLS FIRST, c.last_name ASC NULLS FIRST) AS t_last
+  FROM synced_distro d JOIN contacts c
+    ON c.table_type = 0 AND {K('c.first_name')} = {K('d.first_name')}
+   AND {K('c.maiden_name')} = {K('d.last_name')}
+  WHERE d.active = 1
+  GROUP BY d.rid
+)
+SELECT d.distro_id, d.first_name, d.last_name, t.t_maiden AS new_maiden_name, t.t_last AS new_last_name
+FROM synced_distro d JOIN p_target t ON d.rid = t.rid
+WHERE t.t_maiden IS DISTINCT FROM d.maiden_name OR t.t_last IS DISTINCT FROM d.last_name
+"""

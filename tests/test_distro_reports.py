@@ -32,3 +32,29 @@ CASES = [
 def test_matches_oracle(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd", "tables_mid"])
+def test_hot_keys_cover_threshold(spark, request, which):
+    tables = request.getfixturevalue(which)
+    con = duck(tables)
+    exact = dict(con.execute(
+        "SELECT lower(rtrim(email, ' ')), count(*) / (SELECT count(*) FROM distro_roster)::DOUBLE "
+        "FROM distro_roster WHERE email IS NOT NULL GROUP BY 1").fetchall())
+    got = {r["email_key"]: r["share"] for r in dj.hot_match_keys(spark, tables).collect()}
+    assert all(k in got for k, v in exact.items() if v >= 0.01)
+    assert all(exact[k] >= 0.005 and abs(v - exact[k]) <= 0.02 * exact[k] for k, v in got.items())
+
+
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd", "tables_mid"])
+def test_approx_distinct_within_five_percent(spark, request, which):
+    tables = request.getfixturevalue(which)
+    con = duck(tables)
+    exact = dict(con.execute(cj.STAGED_CONTACTS_SQL + """
+        SELECT t, (SELECT count(DISTINCT rtrim(email, ' ')) FROM contacts
+                   WHERE table_type = t AND email IS NOT NULL AND email <> '')
+        FROM (VALUES (0), (1)) v(t)""").fetchall())
+    got = {r["table_type"]: r["distinct_emails"] for r in cj.approx_distinct_list_members(spark, tables).collect()}
+    assert set(got) == {0, 1}
+    for t, n in exact.items():
+        assert abs(got[t] - n) <= 0.05 * n

@@ -24,3 +24,25 @@ CASES = [
 def test_matches_oracle(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_pending_renames(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(sync.pending_renames(spark, tables), duck(tables), q.PENDING_RENAMES_SQL)
+
+
+def test_pending_renames_is_second_run_work(spark, tables_small):
+    """Every pending rename is exactly what a second run changes in those names."""
+    from rollcall.plans import inputs
+    from rollcall.operators.pipelines import sync_distro
+
+    contacts = inputs.contacts(spark, tables_small)
+    employees = inputs.table(spark, tables_small, "employee_directory")
+    first = sync_distro(inputs.table(spark, tables_small, "distro_roster"), contacts, employees).cache()
+    second = sync_distro(first, contacts, employees)
+    pending = {r["distro_id"] for r in sync.pending_renames(spark, tables_small).collect()}
+    a = {r["distro_id"]: (r["maiden_name"], r["last_name"]) for r in first.where("distro_id IS NOT NULL").collect()}
+    b = {r["distro_id"]: (r["maiden_name"], r["last_name"]) for r in second.where("distro_id IS NOT NULL").collect()}
+    renamed = {k for k in a if a[k] != b[k]}
+    assert renamed == {k for k in pending if k is not None}
