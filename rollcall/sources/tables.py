@@ -52,12 +52,19 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str =
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the job's tables from ``tables_dir`` with its declared schema."""
+    """Read one of the job's tables from ``tables_dir`` with its declared schema.
+
+    No schema is inferred (inference reads footers in a job of its own); a file
+    whose column types differ from the declared ones fails when it is scanned.
+    The directory export is checked up front (``read_directory``).
+    """
     schema = schemas.TABLES.get(name)
     path = table_path(tables_dir, name)
     if schema is None:
         return spark.read.parquet(path)
-    return read_declared(spark, path, schema)
+    if name == "address_entries":
+        return read_declared(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_directory(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
