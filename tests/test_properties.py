@@ -159,3 +159,19 @@ def test_null_keys_spread_over_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _formatted(df):
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+
+
+def test_list_filter_and_columns_reach_the_scan(spark, tables_small):
+    from rollcall.plans import contacts, distro
+
+    plan = _formatted(contacts.expand_group_members(spark, tables_small))
+    assert "EqualTo(entry_type,EX)" in plan and "In(group_name" in plan
+    assert "exported_at" not in plan.split("ReadSchema:")[1].splitlines()[0]
+    plan = _formatted(distro.duplicate_roster_emails(spark, tables_small))
+    assert "ReadSchema: struct<active:int,email:string>" in plan
