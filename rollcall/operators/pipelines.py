@@ -9,27 +9,30 @@ from rollcall.operators.contacts import stage_contacts
 from rollcall.session import cut_lineage
 
 
-def sync_distro(distro: DataFrame, contacts: DataFrame, employees: DataFrame, strict: bool = False) -> DataFrame:
+def sync_distro(distro: DataFrame, contacts: DataFrame, employees: DataFrame, strict: bool = False,
+                has_contacts: bool | None = None) -> DataFrame:
     """Insert, enrich, rename, then reactivate/soft-delete the distro roster.
 
     Each step sees the previous one's result. With no contacts at all the roster is
     returned unchanged. ``strict`` lets only list-0 contacts keep or reactivate rows.
-    ``contacts`` should be materialised (staged) because every step reads it.
+    ``contacts`` should be materialised (staged) because every step reads it;
+    ``has_contacts`` skips the emptiness check when the caller already knows.
     """
-    if contacts.isEmpty():
+    if not (has_contacts if has_contacts is not None else not contacts.isEmpty()):
         return distro
     out = rc.reconcile_distro(distro, contacts, employees, strict)
     return out.select(*rc.roster_columns(out))
 
 
-def sync_team(team: DataFrame, contacts: DataFrame, strict: bool = False) -> DataFrame:
+def sync_team(team: DataFrame, contacts: DataFrame, strict: bool = False,
+              has_contacts: bool | None = None) -> DataFrame:
     """Insert new list-1 contacts with initials, then soft-delete absent members.
 
     With no contacts at all the roster is returned unchanged; with contacts of list
     0 only, every in-scope active member is absent. ``strict`` inserts a newcomer
     once however many rows share its initials.
     """
-    if contacts.isEmpty():
+    if not (has_contacts if has_contacts is not None else not contacts.isEmpty()):
         return team
     out = rc.reconcile_team(team, contacts, strict)
     return out.select(*rc.roster_columns(out))
@@ -46,4 +49,8 @@ def sync_rosters(entries: DataFrame, distro: DataFrame, team: DataFrame, employe
     covers the whole batch, not each list.
     """
     contacts = cut_lineage(stage_contacts(entries))
-    return sync_distro(distro, contacts, employees, strict), sync_team(team, contacts, strict)
+    present = not contacts.isEmpty()
+    return (
+        sync_distro(distro, contacts, employees, strict, present),
+        sync_team(team, contacts, strict, present),
+    )

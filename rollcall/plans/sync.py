@@ -100,8 +100,9 @@ def publish_rosters(spark, tables_dir, root, version, strict):
     contacts = stage_once(spark, tables_dir, root, version)
     distro, employees = _distro_inputs(spark, tables_dir)
     team = inputs.table(spark, tables_dir, "team_roster")
-    new_distro = pipelines.sync_distro(distro, contacts, employees, strict).select(*DISTRO_COLUMNS)
-    new_team = pipelines.sync_team(team, contacts, strict).select(*TEAM_COLUMNS)
+    present = not contacts.isEmpty()
+    new_distro = pipelines.sync_distro(distro, contacts, employees, strict, present).select(*DISTRO_COLUMNS)
+    new_team = pipelines.sync_team(team, contacts, strict, present).select(*TEAM_COLUMNS)
     return snapshots.publish(spark, root, {"distro_roster": new_distro, "team_roster": new_team}, version)
 
 

@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key's partition even when that costs an extra shuffle: one key
+    # (a shared mailbox) can hold a large share of a roster.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Arrow batches to Python workers are bounded by bytes as well as rows, so a
