@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rollcall.operators import frames
 from rollcall.plans import inputs
@@ -90,8 +91,7 @@ def append_numbered_rows(spark: SparkSession, tables_dir: str, target: str | Non
     """
     target = target or work_dir(spark, "numbered_team")
     team = inputs.table(spark, tables_dir, "team_roster")
-    numbered = frames.with_line_numbers(team, "cat_id")
-    create_empty(spark, target, numbered.schema)
-    write_append(numbered, target, batch_rows=1000)
-    write_append(numbered, target, batch_rows=1000)
+    create_empty(spark, target, StructType(team.schema.fields + [StructField("linenumber", LongType())]))
+    write_append(team, target, batch_rows=1000, index_by="cat_id")
+    write_append(team, target, batch_rows=1000, index_by="cat_id")
     return spark.read.parquet(target)

@@ -85,13 +85,24 @@ def summarize_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def write_replace(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Drop and recreate the table at ``path`` with the rows of ``df``; no index column.
+def _indexed(df: DataFrame, index_by, index_label: str) -> DataFrame:
+    if index_by is None:
+        return df
+    from rollcall.operators.frames import with_line_numbers
 
-    Spark writes into a staging folder and commits the job's files at the end, so a
-    failed write leaves no half-written table behind under the committed name.
+    return with_line_numbers(df, index_by, index_label)
+
+
+def write_replace(df: DataFrame, path: str, fmt: str = "parquet", index_by=None,
+                  index_label: str = "linenumber", **options) -> None:
+    """Drop and recreate the table at ``path`` with the rows of ``df``.
+
+    No index column unless ``index_by`` names the order whose zero-based row
+    numbers are written as ``index_label``. Spark writes into a staging folder and
+    commits the job's files at the end, so a failed write leaves no half-written
+    table behind under the committed name.
     """
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    _indexed(df, index_by, index_label).write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
 def create_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> None:
@@ -99,13 +110,17 @@ def create_empty(spark: SparkSession, path: str, schema: StructType, fmt: str =
     spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).save(path)
 
 
-def write_append(df: DataFrame, path: str, fmt: str = "parquet", batch_rows: int = 1000, **options) -> None:
+def write_append(df: DataFrame, path: str, fmt: str = "parquet", batch_rows: int = 1000, index_by=None,
+                 index_label: str = "linenumber", **options) -> None:
     """Append ``df`` to the table at ``path`` in batches of ``batch_rows`` rows.
 
-    For files a batch is one output file of at most ``batch_rows`` records.
+    For files a batch is one output file of at most ``batch_rows`` records. With
+    ``index_by``, each appended row carries its zero-based position in that order
+    as ``index_label``.
     """
     (
-        df.write.mode("append")
+        _indexed(df, index_by, index_label)
+        .write.mode("append")
         .format(fmt)
         .option("maxRecordsPerFile", batch_rows)
         .options(**options)
