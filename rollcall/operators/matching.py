@@ -38,8 +38,11 @@ class Rule:
     extra: dict = field(default_factory=dict, compare=False)
 
 
-def text_rule(name, pairs, right_filter=None, left_filter=None, case_sensitive=False) -> Rule:
-    """A rule over text columns compared by ``match_key`` (case and trailing spaces)."""
+def text_rule(name, pairs, right_filter=None, left_filter=None, case_sensitive=False, hot=None) -> Rule:
+    """A rule over text columns compared by ``match_key`` (case and trailing spaces).
+
+    ``hot`` lists comparison-key values of the first left column to split over tasks.
+    """
     return Rule(
         name,
         tuple(
@@ -48,6 +51,7 @@ def text_rule(name, pairs, right_filter=None, left_filter=None, case_sensitive=F
         ),
         right_filter,
         left_filter,
+        {"hot": hot} if hot else {},
     )
 
 
@@ -60,17 +64,37 @@ def text_rule(name, pairs, right_filter=None, left_filter=None, case_sensitive=F
 NULL_SPREAD = 64
 
 
-def _row_hash(df: DataFrame) -> Column:
+def _row_hash(df: DataFrame, buckets: int = NULL_SPREAD) -> Column:
     atomic = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-    return F.pmod(F.xxhash64(*atomic), F.lit(NULL_SPREAD)) if atomic else F.lit(0)
+    return F.pmod(F.xxhash64(*atomic), F.lit(buckets)) if atomic else F.lit(0)
+
+
+# Hot key values (a shared mailbox) are split HOT_SPREAD ways: left rows with such
+# a key take a salt from a row hash, and the right side's row for the key (one per
+# key, as every right side here is reduced to distinct keys) is replicated once per
+# salt value. Other rows keep salt 0, so every match is still found exactly once.
+HOT_SPREAD = 16
+
 
+def find_hot_keys(df: DataFrame, key: Column, min_share: float = 0.01) -> list:
+    """Key values holding at least ``min_share`` of the rows of ``df``.
 
-def lookup_join(left: DataFrame, left_exprs, right: DataFrame, right_cols, how: str = "left") -> DataFrame:
+    There are at most 1 / ``min_share`` of them, so collecting them is bounded.
+    """
+    from rollcall.operators.profiling import hot_keys
+
+    return [r["key"] for r in hot_keys(df, key, min_share, min_share).collect()]
+
+
+def lookup_join(left: DataFrame, left_exprs, right: DataFrame, right_cols, how: str = "left",
+                hot: list | None = None) -> DataFrame:
     """Equi-join ``left`` (by key expressions) to ``right`` (by key column names).
 
     ``how`` is ``left`` or ``left_anti``; right columns must not clash with left
-    ones. Keys are comparison keys (text without trailing spaces); left rows with a
-    NULL key part are spread over tasks (see NULL_SPREAD).
+    ones, and ``right`` holds at most one row per key. Keys are comparison keys
+    (text without trailing spaces); left rows with a NULL key part are spread over
+    tasks (see NULL_SPREAD), and left rows whose first key part is one of the ``hot``
+    values are split HOT_SPREAD ways.
     """
     lk = [f"_lj_l{i}" for i in range(len(right_cols))]
     keyed = left.withColumns(dict(zip(lk, left_exprs)))
@@ -81,6 +105,15 @@ def lookup_join(left: DataFrame, left_exprs, right: DataFrame, right_cols, how:
             F.when(any_null, F.concat(_row_hash(left).cast("string"), F.lit(" "))).otherwise(F.col(lk[0])),
         )
     cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lk, right_cols)])
+    if hot:
+        salt = F.when(F.col(lk[0]).isin(hot), _row_hash(keyed, HOT_SPREAD))
+        keyed = keyed.withColumn("_lj_s", F.coalesce(salt, F.lit(0)).cast("int"))
+        copies = F.when(F.col(right_cols[0]).isin(hot), F.sequence(F.lit(0), F.lit(HOT_SPREAD - 1))).otherwise(
+            F.array(F.lit(0))
+        )
+        right = right.withColumn("_lj_rs", F.explode(copies))
+        cond = cond & (F.col("_lj_s") == F.col("_lj_rs"))
+        return keyed.join(right, cond, how).drop(*lk, "_lj_s", *(["_lj_rs"] if how != "left_anti" else []))
     return keyed.join(right, cond, how).drop(*lk)
 
 
@@ -130,12 +163,13 @@ def anti_any(left: DataFrame, right: DataFrame, rules) -> DataFrame:
         keys = right_keys(right, rule, prefix)
         names = [f"{prefix}{j}" for j in range(len(rule.pairs))]
         lhs = [lhs for lhs, _ in rule.pairs]
+        hot = rule.extra.get("hot")
         if rule.left_filter is not None:
             # A left row outside the rule's scope cannot match it: keep it unconditionally.
             scope = F.coalesce(rule.left_filter, F.lit(False))
-            out = lookup_join(out.where(scope), lhs, keys, names, "left_anti").unionByName(out.where(~scope))
+            out = lookup_join(out.where(scope), lhs, keys, names, "left_anti", hot).unionByName(out.where(~scope))
         else:
-            out = lookup_join(out, lhs, keys, names, "left_anti")
+            out = lookup_join(out, lhs, keys, names, "left_anti", hot)
     return out
 
 
@@ -157,12 +191,12 @@ def union_keys(parts, names) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames).distinct()
 
 
-def in_key_set(left: DataFrame, keys: DataFrame, left_exprs, flag: str) -> DataFrame:
+def in_key_set(left: DataFrame, keys: DataFrame, left_exprs, flag: str, hot: list | None = None) -> DataFrame:
     """Add boolean ``flag``: the left key tuple occurs in the distinct key set ``keys``."""
     rk = [f"_{flag}_r{i}" for i in range(len(keys.columns))]
     right = keys.toDF(*rk).withColumn(f"_{flag}_hit", F.lit(True))
     return (
-        lookup_join(left, left_exprs, right, rk, "left")
+        lookup_join(left, left_exprs, right, rk, "left", hot)
         .withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False)))
         .drop(*rk, f"_{flag}_hit")
     )

@@ -10,22 +10,23 @@ from rollcall.session import cut_lineage
 
 
 def sync_distro(distro: DataFrame, contacts: DataFrame, employees: DataFrame, strict: bool = False,
-                has_contacts: bool | None = None) -> DataFrame:
+                has_contacts: bool | None = None, skew_share: float | None = None) -> DataFrame:
     """Insert, enrich, rename, then reactivate/soft-delete the distro roster.
 
     Each step sees the previous one's result. With no contacts at all the roster is
     returned unchanged. ``strict`` lets only list-0 contacts keep or reactivate rows.
     ``contacts`` should be materialised (staged) because every step reads it;
     ``has_contacts`` skips the emptiness check when the caller already knows.
+    ``skew_share`` splits email keys holding that share of a side over tasks.
     """
     if not (has_contacts if has_contacts is not None else not contacts.isEmpty()):
         return distro
-    out = rc.reconcile_distro(distro, contacts, employees, strict)
+    out = rc.reconcile_distro(distro, contacts, employees, strict, skew_share=skew_share)
     return out.select(*rc.roster_columns(out))
 
 
 def sync_team(team: DataFrame, contacts: DataFrame, strict: bool = False,
-              has_contacts: bool | None = None) -> DataFrame:
+              has_contacts: bool | None = None, skew_share: float | None = None) -> DataFrame:
     """Insert new list-1 contacts with initials, then soft-delete absent members.
 
     With no contacts at all the roster is returned unchanged; with contacts of list
@@ -34,12 +35,12 @@ def sync_team(team: DataFrame, contacts: DataFrame, strict: bool = False,
     """
     if not (has_contacts if has_contacts is not None else not contacts.isEmpty()):
         return team
-    out = rc.reconcile_team(team, contacts, strict)
+    out = rc.reconcile_team(team, contacts, strict, skew_share=skew_share)
     return out.select(*rc.roster_columns(out))
 
 
 def sync_rosters(entries: DataFrame, distro: DataFrame, team: DataFrame, employees: DataFrame,
-                 strict: bool = False) -> tuple[DataFrame, DataFrame]:
+                 strict: bool = False, skew_share: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Stage the export's contacts once and reconcile both rosters from them.
 
     The staged batch is a reliable checkpoint in the session's checkpoint folder,
@@ -51,6 +52,6 @@ def sync_rosters(entries: DataFrame, distro: DataFrame, team: DataFrame, employe
     contacts = cut_lineage(stage_contacts(entries))
     present = not contacts.isEmpty()
     return (
-        sync_distro(distro, contacts, employees, strict, present),
-        sync_team(team, contacts, strict, present),
+        sync_distro(distro, contacts, employees, strict, present, skew_share),
+        sync_team(team, contacts, strict, present, skew_share),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import full_name, initials, initials2, lookup_name, match_key
-from rollcall.operators.matching import anti_any, in_key_set, lookup_join, text_rule, union_keys
+from rollcall.operators.matching import anti_any, find_hot_keys, in_key_set, lookup_join, text_rule, union_keys
 
 # Teams whose members are soft-deleted when they leave list 1.
 TEAM_SCOPE = ("CDA", "DART", "DART/CARP", "Audit", "PFA", "CARP", "CAT")
@@ -42,21 +42,32 @@ def _k(c, cs=False) -> Column:
     return match_key(c, cs)
 
 
+def hot_emails(df: DataFrame, share: float | None, cs: bool = False) -> list | None:
+    """Email comparison keys holding at least ``share`` of ``df`` (None: no split)."""
+    return find_hot_keys(df, _k("email", cs), share) if share else None
+
+
 # ----------------------------------------------------------------------------- distro
 
 
-def distro_insert_rules(cs: bool = False):
+def distro_insert_rules(cs: bool = False, hot=None):
     """N1, N2, N3 with the contact on the left and roster rows on the right."""
     return [
         text_rule("n1", [("first_name", "first_name"), ("last_name", "last_name")], case_sensitive=cs),
         text_rule("n2", [("first_name", "first_name"), ("maiden_name", "last_name")], case_sensitive=cs),
-        text_rule("n3", [("email", "email")], case_sensitive=cs),
+        text_rule("n3", [("email", "email")], case_sensitive=cs, hot=hot),
     ]
 
 
-def missing_contacts(distro: DataFrame, contacts: DataFrame, cs: bool = False) -> DataFrame:
-    """List-0 contacts, duplicates kept, that no roster row (any active value) matches."""
-    return anti_any(contacts.where(_list(contacts, 0)), distro, distro_insert_rules(cs))
+def missing_contacts(distro: DataFrame, contacts: DataFrame, cs: bool = False,
+                     skew_share: float | None = None) -> DataFrame:
+    """List-0 contacts, duplicates kept, that no roster row (any active value) matches.
+
+    With ``skew_share``, contact emails holding that share of the list are split
+    over tasks in the email rule.
+    """
+    people = contacts.where(_list(contacts, 0))
+    return anti_any(people, distro, distro_insert_rules(cs, hot_emails(people, skew_share, cs)))
 
 
 def insert_missing(distro: DataFrame, contacts: DataFrame, cs: bool = False) -> DataFrame:
@@ -197,7 +208,7 @@ def refresh_activity(distro: DataFrame, contacts: DataFrame, strict: bool = Fals
 
 
 def reconcile_distro(distro: DataFrame, contacts: DataFrame, employees: DataFrame,
-                     strict: bool = False, cs: bool = False) -> DataFrame:
+                     strict: bool = False, cs: bool = False, skew_share: float | None = None) -> DataFrame:
     """All distro steps in order (insert, enrich, rename, reactivate/soft-delete).
 
     Returns the new roster plus ``_inserted`` and the previous values of the columns
@@ -209,6 +220,9 @@ def reconcile_distro(distro: DataFrame, contacts: DataFrame, employees: DataFram
     target and whether the renamed row would still be a N1/N2 hit. That last flag is
     computed on the contact side, which is far smaller than the roster. The roster
     therefore goes through three shuffles: employee lookup, names, email.
+
+    With ``skew_share``, email keys holding that share of the roster (or of the
+    contacts, for the insert) are split over tasks in the email joins.
     """
     base = distro.withColumns(
         {
@@ -219,7 +233,7 @@ def reconcile_distro(distro: DataFrame, contacts: DataFrame, employees: DataFram
             "_old_employee_id": F.col("employee_id"),
         }
     )
-    new_rows = missing_contacts(distro, contacts, cs).select(
+    new_rows = missing_contacts(distro, contacts, cs, skew_share).select(
         F.lit(None).cast("bigint").alias("distro_id"),
         F.lit(1).alias("active"),
         *DISTRO_VALUE_COLUMNS,
@@ -254,7 +268,7 @@ def reconcile_distro(distro: DataFrame, contacts: DataFrame, employees: DataFram
             ),
         }
     ).drop("_nk_f", "_nk_l", "_pre_hit", "_pair", "_post_hit")
-    flagged = in_key_set(joined, emails, [_k("email", cs)], "_n3")
+    flagged = in_key_set(joined, emails, [_k("email", cs)], "_n3", hot_emails(distro, skew_share, cs))
     return flagged.withColumn("active", apply_activity(F.col("_n12") | F.col("_n3"))).drop("_n12", "_n3")
 
 
@@ -265,18 +279,20 @@ def roster_columns(df: DataFrame) -> list[str]:
 # ------------------------------------------------------------------------------- team
 
 
-def team_rules(cs: bool = False):
+def team_rules(cs: bool = False, hot=None):
     """T1, T2, T3 with the contact on the left and team rows on the right."""
     return [
-        text_rule("t1", [("email", "email")], case_sensitive=cs),
+        text_rule("t1", [("email", "email")], case_sensitive=cs, hot=hot),
         text_rule("t2", [(full_name("first_name", "last_name"), "full_name")], case_sensitive=cs),
         text_rule("t3", [(full_name("first_name", "maiden_name"), "full_name")], case_sensitive=cs),
     ]
 
 
-def new_team_contacts(team: DataFrame, contacts: DataFrame, cs: bool = False) -> DataFrame:
+def new_team_contacts(team: DataFrame, contacts: DataFrame, cs: bool = False,
+                      skew_share: float | None = None) -> DataFrame:
     """List-1 contacts, duplicates kept, matching no team row of any team or status."""
-    return anti_any(contacts.where(_list(contacts, 1)), team, team_rules(cs))
+    people = contacts.where(_list(contacts, 1))
+    return anti_any(people, team, team_rules(cs, hot_emails(people, skew_share, cs)))
 
 
 def initials_taken(team: DataFrame, cs: bool = False) -> DataFrame:
@@ -297,14 +313,15 @@ def with_collisions(team: DataFrame, people: DataFrame, cs: bool = False) -> Dat
     )
 
 
-def team_inserts(team: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False) -> DataFrame:
+def team_inserts(team: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False,
+                 skew_share: float | None = None) -> DataFrame:
     """Rows to insert for new list-1 contacts.
 
     Initials are two letters, or first letter plus two of the last name when some
     existing row has the two-letter form. By default a contact is inserted once per
     such colliding row, as the job's join on initials does; strict inserts it once.
     """
-    people = with_collisions(team, new_team_contacts(team, contacts, cs), cs)
+    people = with_collisions(team, new_team_contacts(team, contacts, cs, skew_share), cs)
     if not strict:
         people = people.withColumn(
             "_copy", F.explode(F.array_repeat(F.lit(1), F.greatest(F.col("colliding_rows"), F.lit(1)).cast("int")))
@@ -329,7 +346,8 @@ def insert_with_initials(team: DataFrame, contacts: DataFrame, strict: bool = Fa
     return team.unionByName(team_inserts(team, contacts, strict, cs), allowMissingColumns=True)
 
 
-def team_presence(team: DataFrame, contacts: DataFrame, cs: bool = False, flag: str = "present") -> DataFrame:
+def team_presence(team: DataFrame, contacts: DataFrame, cs: bool = False, flag: str = "present",
+                  skew_share: float | None = None) -> DataFrame:
     """Add boolean ``flag``: some list-1 contact matches the row under T1, T2 or T3."""
     in_list1 = _list(contacts, 1)
     names = union_keys(
@@ -341,7 +359,7 @@ def team_presence(team: DataFrame, contacts: DataFrame, cs: bool = False, flag:
     )
     emails = union_keys([(contacts, [_k("email", cs)], in_list1)], ["_te"])
     out = in_key_set(team, names, [_k("full_name", cs)], "_t_names")
-    out = in_key_set(out, emails, [_k("email", cs)], "_t_email")
+    out = in_key_set(out, emails, [_k("email", cs)], "_t_email", hot_emails(team, skew_share, cs))
     return out.withColumn(flag, F.col("_t_names") | F.col("_t_email")).drop("_t_names", "_t_email")
 
 
@@ -359,7 +377,7 @@ def deactivate_in_scope(team: DataFrame, contacts: DataFrame, scope=TEAM_SCOPE,
 
 
 def reconcile_team(team: DataFrame, contacts: DataFrame, strict: bool = False, scope=TEAM_SCOPE,
-                   cs: bool = False) -> DataFrame:
+                   cs: bool = False, skew_share: float | None = None) -> DataFrame:
     """Insert new list-1 contacts, then soft-delete absent in-scope members.
 
     Returns the new roster plus ``_inserted`` and ``_old_status``. Inserted rows are
@@ -367,7 +385,7 @@ def reconcile_team(team: DataFrame, contacts: DataFrame, strict: bool = False, s
     the batch, so T2 always finds that contact; the presence join therefore runs over
     the stored rows only, not over the (possibly fanned-out) inserts.
     """
-    flagged = team_presence(team, contacts, cs, "_present")
+    flagged = team_presence(team, contacts, cs, "_present", skew_share)
     kept = flagged.withColumns(
         {
             "_inserted": F.lit(False),
@@ -375,7 +393,7 @@ def reconcile_team(team: DataFrame, contacts: DataFrame, strict: bool = False, s
             "status": deactivate_status(F.col("_present"), scope, cs),
         }
     ).drop("_present")
-    new_rows = team_inserts(team, contacts, strict, cs).withColumns(
+    new_rows = team_inserts(team, contacts, strict, cs, skew_share).withColumns(
         {"_inserted": F.lit(True), "_old_status": F.lit(None).cast("string")}
     )
     return kept.unionByName(new_rows, allowMissingColumns=True)

@@ -15,6 +15,10 @@ from rollcall.plans import inputs
 from rollcall.session import work_dir
 from rollcall.sources import snapshots
 
+# Email keys holding at least this share of a side are split over tasks in the
+# sync jobs (a shared mailbox can hold a large part of a roster).
+SKEW_SHARE = 0.01
+
 DISTRO_COLUMNS = ["distro_id", "active", "email", "first_name", "maiden_name", "last_name", "phone", "employee_id"]
 TEAM_COLUMNS = ["cat_id", "team", "position", "full_name", "initials", "status", "phone", "email"]
 
@@ -46,11 +50,13 @@ def _sync_one(spark, tables_dir, output_dir, name, strict, which):
     contacts = stage_once(spark, tables_dir, root, version)
     if which == "distro":
         distro, employees = _distro_inputs(spark, tables_dir)
-        new = pipelines.sync_distro(distro, contacts, employees, strict).select(*DISTRO_COLUMNS)
+        new = pipelines.sync_distro(distro, contacts, employees, strict, skew_share=SKEW_SHARE).select(
+            *DISTRO_COLUMNS
+        )
         table = "distro_roster"
     else:
         team = inputs.table(spark, tables_dir, "team_roster")
-        new = pipelines.sync_team(team, contacts, strict).select(*TEAM_COLUMNS)
+        new = pipelines.sync_team(team, contacts, strict, skew_share=SKEW_SHARE).select(*TEAM_COLUMNS)
         table = "team_roster"
     folders = snapshots.publish(spark, root, {table: new}, version)
     return spark.read.parquet(folders[table])
@@ -101,8 +107,10 @@ def publish_rosters(spark, tables_dir, root, version, strict):
     distro, employees = _distro_inputs(spark, tables_dir)
     team = inputs.table(spark, tables_dir, "team_roster")
     present = not contacts.isEmpty()
-    new_distro = pipelines.sync_distro(distro, contacts, employees, strict, present).select(*DISTRO_COLUMNS)
-    new_team = pipelines.sync_team(team, contacts, strict, present).select(*TEAM_COLUMNS)
+    new_distro = pipelines.sync_distro(distro, contacts, employees, strict, present, SKEW_SHARE).select(
+        *DISTRO_COLUMNS
+    )
+    new_team = pipelines.sync_team(team, contacts, strict, present, SKEW_SHARE).select(*TEAM_COLUMNS)
     return snapshots.publish(spark, root, {"distro_roster": new_distro, "team_roster": new_team}, version)
 
 

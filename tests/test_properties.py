@@ -175,3 +175,55 @@ def test_list_filter_and_columns_reach_the_scan(spark, tables_small):
     assert "exported_at" not in plan.split("ReadSchema:")[1].splitlines()[0]
     plan = _formatted(distro.duplicate_roster_emails(spark, tables_small))
     assert "ReadSchema: struct<active:int,email:string>" in plan
+
+
+def test_hot_key_split_changes_nothing(spark, tables_odd):
+    from rollcall.operators.reconcile import reconcile_team
+    from rollcall.plans import inputs
+
+    d = inputs.table(spark, tables_odd, "distro_roster")
+    e = inputs.table(spark, tables_odd, "employee_directory")
+    t = inputs.table(spark, tables_odd, "team_roster")
+    c = inputs.contacts(spark, tables_odd)
+    plain = sorted(map(repr, reconcile_distro(d, c, e).collect()))
+    split = sorted(map(repr, reconcile_distro(d, c, e, skew_share=0.005).collect()))
+    assert plain == split
+    assert sorted(map(repr, reconcile_team(t, c).collect())) == sorted(
+        map(repr, reconcile_team(t, c, skew_share=0.005).collect())
+    )
+
+
+def test_hot_key_rows_spread_over_tasks(spark):
+    from rollcall.operators.matching import find_hot_keys, lookup_join
+
+    conf = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        # One key carries a third of the rows, as a shared mailbox would.
+        left = spark.range(3000).select(
+            "id", F.when(F.col("id") % 3 == 0, F.lit("shared")).otherwise((F.col("id") % 50).cast("string")).alias("k")
+        )
+        right = spark.range(50).select(F.col("id").cast("string").alias("rk")).union(
+            spark.createDataFrame([("shared",)], "rk string")
+        ).withColumn("hit", F.lit(True))
+        hot = find_hot_keys(left, F.col("k"), 0.1)
+        assert hot == ["shared"]
+        out = lookup_join(left, [F.col("k")], right, ["rk"], "left", hot)
+        parts = out.where(F.col("k") == "shared").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert parts > 4
+        assert out.count() == 3000 and out.where(F.col("hit")).count() == 3000
+        anti = lookup_join(left, [F.col("k")], right.where(F.col("rk") != "7"), ["rk"], "left_anti", hot)
+        assert anti.count() == left.where(F.col("k") == "7").count()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
