@@ -15,6 +15,21 @@ SELECT distro_id, email, CAST(employee_id AS VARCHAR) AS employee_id, NULL::VARC
 FROM distro_roster
 """
 
+ENCRYPT_SECRET_SETTINGS_SQL = """
+WITH v AS (
+  SELECT seq, key, lower(trim(op)) AS op, value, secret FROM setting_changes
+  WHERE key IS NOT NULL AND key <> ''
+    AND ((lower(trim(op)) = 'add' AND value IS NOT NULL AND value <> '') OR lower(trim(op)) = 'del')
+), last AS (
+  SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1
+), state AS (
+  SELECT key, value, secret FROM settings_store s WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.key = s.key)
+  UNION ALL
+  SELECT key, value, secret FROM last WHERE op = 'add'
+)
+SELECT key, secret, coalesce(secret, false) AS stored_encrypted, value FROM state
+"""
+
 ENCRYPTED_EQUALS_SQL = """
 SELECT d.distro_id, d.email IS NOT NULL AND EXISTS (SELECT 1 FROM team_roster t WHERE t.email = d.email) AS in_team
 FROM distro_roster d
