@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.language import identify_language, train_language_model
+from rollcall.llm.mixing import mix_to_targets, tempered_targets, with_topics
 from rollcall.llm.near_texts import NearTexts, near_text_groups
 from rollcall.llm.repeats import without_repeats
+from rollcall.llm.sharding import shard_rows
+from rollcall.llm.storage import stored
+from rollcall.llm.toxicity import score_toxicity, train_toxicity_model
+
+SHARDS = 40
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +47,36 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
     model = train_language_model(documents.where("not held_out"))
     return identify_language(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document in one global shuffle; shards differ by one row at most."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return shard_rows(rows, ["doc_id", "text_crc32", "size"], SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling probability and choice of every document for balanced sources, languages and topics."""
+    documents = with_topics(_table(spark, tables_dir, "documents"))
+    sizes = stored(documents.select("doc_id", "source", "lang", "topic", "n_tokens"), "mix")
+    targets = {name: tempered_targets(sizes, name, "n_tokens") for name in ("source", "lang", "topic")}
+    return mix_to_targets(sizes, targets)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of them is held out from training."""
+    documents = _table(spark, tables_dir, "documents")
+    model = train_toxicity_model(documents, _table(spark, tables_dir, "labels").where(_fold("doc_id", 5) != 0))
+    scored = score_toxicity(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
