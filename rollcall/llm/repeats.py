@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.key_filter import key_bits, may_hold
-from rollcall.llm.words import phrase_hashes, slices, split_words, starts_inside, word_hashes
+from rollcall.llm.words import mix, phrase_hashes, slices, split_words, starts_inside, word_hashes
 
 WINDOW_WORDS = 50
 PHRASE_WORDS = 8
@@ -67,9 +67,10 @@ def _shared_windows(window: int, shared):
             for part in slices(batch, "text"):
                 rows, windows, phrases = _windows(part.column("text"), window)
                 found = may_hold(shared.value, phrases)
-                pairs = np.unique(np.stack([rows[found].astype(np.uint64), windows[found]]), axis=1)
+                rows, windows = rows[found], windows[found]
+                once = np.unique(mix(windows, rows), return_index=True)[1]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(pairs[0].view(np.int64))), pa.array(pairs[1].view(np.int64))],
+                    [part.column("id").take(pa.array(rows[once])), pa.array(windows[once].view(np.int64))],
                     names=["id", "window"],
                 )
 
