@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
@@ -100,6 +100,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the keys whose members, the smallest aside, are still in several groups."""
+    grouped = (
+        members.where("id != other")
+        .select("key", "id")
+        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
+    torn = (
+        grouped.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("key")
+    )
+    return stored(grouped.join(torn, "key"), "apart")
+
+
+def _sharing_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs from different groups that can be similar enough, by an exact prefix filter.
+
+    A similar text has at least ``percent`` % of a text's shingles, so it has one of the
+    rarest ``100 - percent`` % and one more.
+    """
+    shingles = apart.join(sets, "id").select(
+        "id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("often"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("often", "shingle"))
+    rare = stored(
+        shingles.join(often, "shingle")
+        .withColumn("rank", rank)
+        .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("often") > 1))
+        .select("shingle", "id", "component", "n"),
+        "rare",
+    )
+    others = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "n")))
+    alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    return (
+        rare.join(others, "shingle")
+        .where(alike & (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")))
+        .select("id", F.col("other_id").alias("other"))
+        .distinct()
+    )
+
+
 def near_text_groups(
     documents: DataFrame, rule: NearTexts = NearTexts(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -112,9 +157,11 @@ def near_text_groups(
     is null and it is kept if no row with an id is in the group.
 
     Texts with equal shingle sets are one class from the start, so any number of copies
-    costs one comparison. Within a key, every class is compared with the smallest one;
-    only classes that are still in different groups after that are compared with each
-    other. No bucket is capped and none is gathered in one task.
+    costs one comparison. Within a key, every class is compared with the smallest one.
+    Where that leaves several groups, classes meet one other class of each key at a time
+    until this finds no more links. Those still apart are then compared with every class
+    that shares one of their rarest shingles, which misses no link among them. No bucket
+    is capped and none is gathered in one task.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = stored(texts.mapInArrow(_signatures(rule), SIGNATURE), "signatures")
@@ -147,24 +194,18 @@ def near_text_groups(
     links = stored(_confirmed(pairs, sets, rule.percent), "links")
     groups = connected_components(links, "id", "other")
 
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-    torn = (
-        grouped.where("id != other")
-        .groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .select("key")
-    )
-    apart = stored(grouped.where("id != other").join(torn, "key").select("key", "id", "component"), "apart")
-    rest = (
-        apart.join(apart.select("key", F.col("id").alias("other"), F.col("component").alias("other_component")), "key")
-        .where("id < other and component != other_component")
-        .select("id", "other")
-        .distinct()
-    )
-    more = stored(_confirmed(rest, sets, rule.percent), "links")
+    turn, more = 0, links
+    while not more.isEmpty():
+        apart, turn = _apart(members, groups), turn + 1
+        leaders = apart.groupBy("key").agg(
+            F.min_by(F.struct(F.col("id").alias("other"), F.col("component").alias("with")), F.xxhash64("id", "key", F.lit(turn))).alias("leader")
+        )
+        pairs = apart.join(leaders, "key").where("component != leader.with").select("id", "leader.other").distinct()
+        more = stored(_confirmed(pairs, sets, rule.percent), "links")
+        links = links.unionByName(more)
+        groups = connected_components(links, "id", "other") if not more.isEmpty() else groups
+    pairs = _sharing_rare_shingles(_apart(members, groups).select("id", "component").distinct(), sets, rule.percent)
+    more = stored(_confirmed(pairs, sets, rule.percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "id", "other")
 
