@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.decontaminate import contained_items
+from rollcall.llm.html_text import extract_main_text
 from rollcall.llm.language import identify_language, train_language_model
 from rollcall.llm.mixing import mix_to_targets, tempered_targets, with_topics
 from rollcall.llm.near_texts import NearTexts, near_text_groups
@@ -13,6 +14,7 @@ from rollcall.llm.repeats import without_repeats
 from rollcall.llm.sharding import shard_rows
 from rollcall.llm.storage import stored
 from rollcall.llm.toxicity import score_toxicity, train_toxicity_model
+from rollcall.llm.warc import read_archives, write_archives
 
 SHARDS = 40
 
@@ -80,3 +82,22 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_toxicity_model(documents, _table(spark, tables_dir, "labels").where(_fold("doc_id", 5) != 0))
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and list the records by page."""
+    records = read_archives(write_archives(_table(spark, tables_dir, "pages")))
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(.*)>$", 1).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
