@@ -13,6 +13,8 @@ from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.storage import stored
+
 OTHER = "(other)"
 TOPICS = 8
 TOPIC_SAMPLE = 2000  # documents that the topics are learned from
@@ -124,3 +126,14 @@ def mix_to_targets(
         .drop(*groups)
         .withColumn("sampled", draw < F.col("keep_probability"))
     )
+
+
+def balanced_mix(documents: DataFrame, share: float = 0.5) -> DataFrame:
+    """Sampling decision for every document, with sources, languages and topics evened out.
+
+    Returns ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``keep_probability`` and
+    ``sampled``. Targets follow the square root of what each value holds now.
+    """
+    sizes = stored(with_topics(documents).select("doc_id", "source", "lang", "topic", "n_tokens"), "mix")
+    targets = {name: tempered_targets(sizes, name, "n_tokens") for name in ("source", "lang", "topic")}
+    return mix_to_targets(sizes, targets, share=share)

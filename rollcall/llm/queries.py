@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.html_text import extract_main_text
 from rollcall.llm.language import identify_language, train_language_model
-from rollcall.llm.mixing import mix_to_targets, tempered_targets, with_topics
+from rollcall.llm.mixing import balanced_mix
 from rollcall.llm.near_texts import NearTexts, near_text_groups
+from rollcall.llm.near_vectors import near_vector_groups
 from rollcall.llm.repeats import without_repeats
 from rollcall.llm.sharding import shard_rows
-from rollcall.llm.storage import stored
 from rollcall.llm.toxicity import score_toxicity, train_toxicity_model
 from rollcall.llm.warc import read_archives, write_archives
 
@@ -70,10 +70,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling probability and choice of every document for balanced sources, languages and topics."""
-    documents = with_topics(_table(spark, tables_dir, "documents"))
-    sizes = stored(documents.select("doc_id", "source", "lang", "topic", "n_tokens"), "mix")
-    targets = {name: tempered_targets(sizes, name, "n_tokens") for name in ("source", "lang", "topic")}
-    return mix_to_targets(sizes, targets)
+    return balanced_mix(_table(spark, tables_dir, "documents"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +98,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of 0.98 or more, one row a vector."""
+    return near_vector_groups(_table(spark, tables_dir, "embeddings"), threshold=0.98)
