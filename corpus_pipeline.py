@@ -24,8 +24,14 @@ def _without(documents: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove documents without a letter, and those that fit no language better than all others."""
-    named = identify_language(documents, train_language_model(documents))
+    """Remove documents without a letter, and those that fit no language better than all others.
+
+    If no document names its language, there is nothing to judge by and all stay.
+    """
+    model = train_language_model(documents)
+    if not model.languages:
+        return documents
+    named = identify_language(documents, model)
     return named.where((named.lang_pred != UNKNOWN) & (named.score >= 0.5)).select(documents.columns)
 
 
