@@ -16,6 +16,7 @@ from rollcall.llm.words import slices
 LONGEST = 3  # characters in an n-gram
 BUCKET_BITS = 16
 UNKNOWN = "und"
+_SLICE_BYTES = 1 << 20  # each character takes part in three n-grams of several words of memory
 _SPACE = 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,7 +62,7 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, list[np.ndarray], np.nd
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", _SLICE_BYTES):
             owners, buckets, _ = _grams(part.column("text").to_pylist())
             names = part.column("lang").dictionary_encode()
             codes = names.indices.to_numpy(zero_copy_only=False)
@@ -109,7 +110,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, text_column: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            for part in slices(batch, text_column):
+            for part in slices(batch, text_column, _SLICE_BYTES):
                 owners, buckets, letters = _grams(part.column(text_column).to_pylist())
                 fit = np.zeros((max(1, len(known.languages)), len(part)))
                 for row, log_share in enumerate(known.log_share):
