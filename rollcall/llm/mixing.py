@@ -26,7 +26,7 @@ def with_topics(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
     The clusters are learned from ``TOPIC_SAMPLE`` documents, chosen by a hash of their
     text; every document is then assigned. Null and empty texts have no topic and no
-    tokens. Existing columns of these names are replaced.
+    tokens. If fewer than eight different texts are there to learn from, none has a topic. Existing columns of these names are replaced.
     """
     texts = documents.drop("topic", "n_tokens", "_text", "_words", "_counts", "_use", "_cluster")
     texts = texts.withColumn("_text", F.coalesce(F.col(text_column), F.lit("")))
@@ -38,12 +38,17 @@ def with_topics(documents: DataFrame, text_column: str = "text") -> DataFrame:
         ]
     )
     known = texts.where(F.trim("_text") != "").select("_text")
-    sample = known.orderBy(F.xxhash64("_text"), F.length("_text")).limit(TOPIC_SAMPLE)
+    sample = stored(known.orderBy(F.xxhash64("_text"), F.length("_text")).limit(TOPIC_SAMPLE), "topic_sample")
     features = use.fit(texts)  # nothing is learned here: all three steps are fixed functions
-    if sample.isEmpty():
-        return texts.drop("_text").withColumns({"topic": F.lit(None).cast("string"), "n_tokens": F.lit(0).cast("long")})
+    learned = stored(features.transform(sample).select("_use").distinct(), "topic_sample")
+    if learned.count() < TOPICS:
+        return (
+            features.transform(texts)
+            .withColumns({"topic": F.lit(None).cast("string"), "n_tokens": F.size("_words").cast("long")})
+            .drop("_text", "_words", "_counts", "_use")
+        )
     clusters = KMeans(featuresCol="_use", predictionCol="_cluster", k=TOPICS, seed=5, initMode="random", maxIter=10)
-    assigned = clusters.fit(features.transform(sample)).transform(features.transform(texts))
+    assigned = clusters.fit(learned).transform(features.transform(texts))
     return assigned.withColumns(
         {
             "topic": F.when(F.size("_words") > 0, F.concat(F.lit("topic "), F.col("_cluster").cast("string"))),
