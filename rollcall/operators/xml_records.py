@@ -16,6 +16,7 @@ namespace. Entities are decoded by the parser.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,31 +28,34 @@ _FLUSH_ROWS = 4096
 
 
 def parse(text):
-    """The root element, or None when the text is not well-formed XML."""
+    """The root element, or None when the text is not well-formed XML.
+
+    Only syntax counts: names are taken as written, so a prefix needs no declaration.
+    """
     if text is None:
         return None
+    tree, parser = ET.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+    parser.CharacterDataHandler = tree.data
     try:
-        return ET.fromstring(text)
-    except (ET.ParseError, ValueError):
+        parser.Parse(text, True)
+    except (expat.ExpatError, ValueError):
         return None
+    return tree.close()
+
+
+def _named_values(element) -> list[tuple[str, str]]:
+    """What one element contributes: its first attribute, its text, its other attributes."""
+    attributes = list(element.items())
+    text = [(element.tag, element.text)] if element.text else []
+    return attributes[:1] + text + attributes[1:]
 
 
 def flatten_into(element, out: dict) -> dict:
-    """Walk ``element`` in pre-order into ``out``, first value per name winning."""
-    stack = [element]
-    while stack:
-        el = stack.pop()
-        names = list(el.keys())
-        if names:
-            first = names[0]
-            out.setdefault(first, el.get(first))
-            if el.text and el.tag not in out:
-                out[el.tag] = el.text
-            for name in names[1:]:
-                out.setdefault(name, el.get(name))
-        elif el.text and el.tag not in out:
-            out[el.tag] = el.text
-        stack.extend(reversed(list(el)))
+    """Add the values of ``element`` and all elements in it to ``out``, first value per name winning."""
+    for inner in element.iter():
+        for name, value in _named_values(inner):
+            out.setdefault(name, value)
     return out
 
 
