@@ -12,7 +12,7 @@ from rollcall.operators import pipelines
 from rollcall.operators import reconcile as rc
 from rollcall.operators.frames import with_line_numbers
 from rollcall.plans import inputs
-from rollcall.session import work_dir
+from rollcall.session import cut_lineage, work_dir
 from rollcall.sources import snapshots
 
 # Email keys holding at least this share of a side are split over tasks in the
@@ -141,7 +141,7 @@ def sync_rosters_strict(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def _distro_reconciled(spark, tables_dir):
-    contacts = inputs.contacts(spark, tables_dir)
+    contacts = stage_once(spark, tables_dir, work_dir(spark, "distro_report"), new_version())
     distro, employees = _distro_inputs(spark, tables_dir)
     return rc.reconcile_distro(distro, contacts, employees), contacts
 
@@ -200,7 +200,7 @@ def _outcomes(counts: DataFrame, names) -> DataFrame:
 
 
 def _team_reconciled(spark, tables_dir):
-    contacts = inputs.contacts(spark, tables_dir)
+    contacts = stage_once(spark, tables_dir, work_dir(spark, "team_report"), new_version())
     team = inputs.table(spark, tables_dir, "team_roster")
     if contacts.isEmpty():
         return team.withColumns({"_inserted": F.lit(False), "_old_status": F.col("status")})
@@ -217,15 +217,30 @@ def team_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows inserted (fan-out copies counted), deactivated and unchanged."""
-    out = _team_reconciled(spark, tables_dir)
-    has_id = F.col("cat_id").isNotNull()
-    same = F.col("status").eqNullSafe(F.col("_old_status"))
-    counts = out.agg(
-        F.count(F.when(~has_id, 1)).alias("inserted"),
-        F.count(F.when(has_id & ~same & (F.col("status") == rc.INACTIVE_STATUS), 1)).alias("deactivated"),
-        F.count(F.when(has_id & same, 1)).alias("unchanged"),
+    """Rows inserted, deactivated and unchanged.
+
+    A newcomer counts once per stored row with the same initials, as the default insert
+    copies it; the copies are summed, not made.
+    """
+    contacts = stage_once(spark, tables_dir, work_dir(spark, "team_counts"), new_version())
+    team = inputs.table(spark, tables_dir, "team_roster")
+    newcomers = rc.with_collisions(team, rc.new_team_contacts(team, contacts))
+    inserted = newcomers.agg(
+        F.coalesce(F.sum(F.greatest("colliding_rows", F.lit(1))), F.lit(0)).cast("bigint").alias("inserted")
+    )
+    if contacts.isEmpty():
+        status = F.col("status")
+        flagged = team
+    else:
+        status = rc.deactivate_status(F.col("present"))
+        flagged = rc.team_presence(team, contacts)
+    same = status.eqNullSafe(F.col("status"))
+    stored = flagged.agg(
+        F.count(F.when(~same, 1)).alias("deactivated"),
+        F.count(F.when(same, 1)).alias("unchanged"),
     )
+    one = F.lit(1).alias("_one")
+    counts = inserted.select("*", one).join(stored.select("*", one), "_one")
     return _outcomes(counts, ["inserted", "deactivated", "unchanged"])
 
 
@@ -248,7 +263,7 @@ def assign_cat_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     New rows are numbered in (email, full_name, initials, phone) order, NULL first.
     """
     team = inputs.table(spark, tables_dir, "team_roster")
-    synced = pipelines.sync_team(team, inputs.contacts(spark, tables_dir)).select(*TEAM_COLUMNS)
+    synced = cut_lineage(pipelines.sync_team(team, inputs.contacts(spark, tables_dir)).select(*TEAM_COLUMNS))
     start = team.agg(F.coalesce(F.max("cat_id"), F.lit(0)).alias("m")).scalar()
     order = [F.col(c).asc_nulls_first() for c in ["email", "full_name", "initials", "phone"]]
     return assign_ids(synced, "cat_id", order, start)

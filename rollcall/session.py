@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     # (a shared mailbox) can hold a large share of a roster.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Arrow batches to Python workers are bounded by bytes as well as rows, so a
     # batch of large XML documents stays small.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
@@ -29,10 +28,10 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended(spark: SparkSession) -> None:
-    """Apply ``RECOMMENDED_CONF`` for every key the application did not set at launch."""
-    launched = spark.sparkContext.getConf()
+    """Apply ``RECOMMENDED_CONF`` for every key set neither at launch nor at runtime."""
+    chosen = {row["key"] for row in spark.sql("SET").collect()}
     for key, value in RECOMMENDED_CONF.items():
-        if not launched.contains(key):
+        if key not in chosen:
             spark.conf.set(key, value)
 
 

@@ -28,11 +28,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder; fails if the file system refuses."""
+    fs, old = _fs_path(spark, path)
+    if not fs.rename(old, _fs_path(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` finished (its ``_SUCCESS`` marker)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching the glob ``pattern`` into which a Spark write finished."""
+    fs, markers = _fs_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(markers) or [])
+
+
 def table_folder(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/version={version}"
 

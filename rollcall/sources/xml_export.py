@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-VAR_SCHEMA = "var array<struct<_var_name: string, _VALUE: string>>"
+VAR_PATTERN = '<var var_name="([^"]*)">([^<]*)</var>'
+# Character references as the writer puts them; the ampersand comes last.
+REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&#xd;": "\r", "&#13;": "\r", "&amp;": "&"}
 
 
 def _truthy(field) -> F.Column:
@@ -51,13 +53,18 @@ def write_xml_records(df: DataFrame, path: str) -> None:
 def read_xml_record_files(spark: SparkSession, path: str) -> DataFrame:
     """Read record-format XML files back: one row per record with its var array.
 
-    Surrounding white space of values is kept and nothing is type-inferred.
+    The files are split at the end of each record and read as text, because Spark's XML
+    source turns a value of white space alone into NULL. Values come back as written.
     """
-    return (
-        spark.read.format("xml")
-        .option("rowTag", "record")
-        .option("ignoreSurroundingSpaces", False)
-        .option("charset", "UTF-8")
-        .schema(VAR_SCHEMA)
-        .load(path)
+    records = spark.read.option("lineSep", "</record>").text(path).where(F.col("value").contains("<record>"))
+    names, values = (F.regexp_extract_all("value", F.lit(VAR_PATTERN), F.lit(group)) for group in (1, 2))
+    pairs = F.zip_with(
+        names, values, lambda name, value: F.struct(name.alias("_var_name"), _plain(value).alias("_VALUE"))
     )
+    return records.select(pairs.alias("var"))
+
+
+def _plain(text: F.Column) -> F.Column:
+    for reference, character in REFERENCES.items():
+        text = F.replace(text, F.lit(reference), F.lit(character))
+    return text
