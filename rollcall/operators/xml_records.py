@@ -124,12 +124,14 @@ def _select(root, tag: str, path: str | None):
     return root.findall(path) if path is not None else root.iter(tag)
 
 
-def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True, path: str | None = None) -> DataFrame:
+def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True, path: str | None = None,
+                 mark_malformed: bool = False) -> DataFrame:
     """One row per element named ``tag`` at any depth of every well-formed document
     (or per element ``path`` selects).
 
     Columns: doc_id, position (1-based, document order) and fields, the flattened
-    map; values lose outer white space when ``strip``.
+    map; values lose outer white space when ``strip``. With ``mark_malformed``, a document
+    that is not well-formed gives one row with neither position nor fields.
     """
     pa = _pa()
     schema = pa.schema(
@@ -138,6 +140,8 @@ def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True, path
 
     def emit(doc_id, root):
         if root is None:
+            if mark_malformed:
+                yield (doc_id, None, None)
             return
         for pos, el in enumerate(_select(root, tag, path), start=1):
             found = flatten_into(el, {})
@@ -148,14 +152,15 @@ def contact_maps(docs: DataFrame, tag: str = "contact", strip: bool = True, path
     return _per_document(docs, emit, "doc_id bigint, position int, fields map<string,string>", schema)
 
 
-def read_xml_records(docs: DataFrame, path: str | None = None, columns=None, tag: str = "contact") -> DataFrame:
+def read_xml_records(docs: DataFrame, path: str | None = None, columns=None, tag: str = "contact",
+                     mark_malformed: bool = False) -> DataFrame:
     """Flattened, stripped records of the selected elements.
 
     Without ``columns`` the record is the ``fields`` map, because the names are
     data-dependent; with ``columns`` one string column per requested name, NULL
-    when absent.
+    when absent. ``mark_malformed`` as in ``contact_maps``.
     """
-    maps = contact_maps(docs, tag, path=path)
+    maps = contact_maps(docs, tag, path=path, mark_malformed=mark_malformed)
     if columns is None:
         return maps
     return maps.select("doc_id", "position", *[F.try_element_at("fields", F.lit(c)).alias(c) for c in columns])

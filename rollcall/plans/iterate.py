@@ -94,7 +94,7 @@ def sync_until_stable(spark: SparkSession, tables_dir: str, work: str | None = N
 
 
 def merge_distro_changes(spark: SparkSession, tables_dir: str, store: str | None = None,
-                         buckets: int = 16, merge_id: str = "1") -> DataFrame:
+                         buckets: int | None = None, merge_id: str = "1") -> DataFrame:
     """Merge one default-mode reconciliation into the stored distro table by key.
 
     The stored table (created from the roster if absent) is bucketed by distro_id.
@@ -105,10 +105,11 @@ def merge_distro_changes(spark: SparkSession, tables_dir: str, store: str | None
     root = work_dir(spark, "distro_store") if store is None else None
     store = store or f"{root}/store"
     work = f"{store.rstrip('/')}_merges"
-    keyed_store.ensure_keyed(spark, store, inputs.table(spark, tables_dir, "distro_roster"), "distro_id", buckets)
+    roster = inputs.table(spark, tables_dir, "distro_roster").select(*DISTRO_COLUMNS)
+    buckets = keyed_store.ensure_keyed(spark, store, roster, "distro_id", buckets)
     merged = f"{work}/merge={merge_id}/applied"
     if not snapshots.committed(spark, merged):
-        stored = keyed_store.read_keyed(spark, store).select(*DISTRO_COLUMNS)
+        stored = keyed_store.read_keyed(spark, store, roster.schema)
         contacts = stage_once(spark, tables_dir, work, f"contacts-{merge_id}")
         employees = inputs.table(spark, tables_dir, "employee_directory")
         if not contacts.isEmpty():
@@ -118,4 +119,4 @@ def merge_distro_changes(spark: SparkSession, tables_dir: str, store: str | None
             order = [F.col(c).asc_nulls_first() for c in DISTRO_COLUMNS[1:]]
             inserts = assign_ids(out.where(F.col("distro_id").isNull()).select(*DISTRO_COLUMNS), "distro_id", order, start)
             keyed_store.merge_keyed(spark, store, updates.unionByName(inserts), "distro_id", buckets, work, merge_id)
-    return keyed_store.read_keyed(spark, store).select(*DISTRO_COLUMNS)
+    return keyed_store.read_keyed(spark, store, roster.schema)

@@ -9,6 +9,7 @@ from rollcall.operators import frames
 from rollcall.plans import inputs
 from rollcall.session import work_dir
 from rollcall.sources.tables import write_replace
+from rollcall.streaming.streams import init_store, merge_changes, store_state
 
 COLLECT_ERRORS_SQL = """
 WITH b AS (
@@ -63,15 +64,16 @@ def drain_errors(spark: SparkSession, tables_dir: str, key: str = "team",
     )
 
 
-def apply_setting_changes(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply the change log to the settings store and write the new store state.
+def apply_setting_changes(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                          merge_id: str = "0") -> DataFrame:
+    """Merge the change log into the keyed settings store and return the store's new state.
 
-    The new state replaces the stored one as a keyed upsert: keys without valid
-    changes keep their row, the last valid change per key (by seq) decides the rest.
+    Keys without valid changes keep their row, the last valid change per key (by seq)
+    decides the rest. Only buckets that hold a changed key are rewritten. A merge that was
+    stopped resumes under the same ``merge_id``; a later change log needs a new one.
     """
-    base = inputs.table(spark, tables_dir, "settings_store")
-    changes = inputs.table(spark, tables_dir, "setting_changes")
-    state = frames.apply_changes(base, changes)
-    target = store_dir or work_dir(spark, "settings_store")
-    write_replace(state, target)
-    return spark.read.parquet(target)
+    store = store_dir or f"{work_dir(spark, 'settings_store')}/store"
+    buckets = init_store(spark, store, inputs.table(spark, tables_dir, "settings_store"))
+    last = frames.last_change_per_key(inputs.table(spark, tables_dir, "setting_changes"))
+    merge_changes(spark, store, last, buckets, merge_id)
+    return store_state(spark, store)

@@ -1,8 +1,7 @@
 """Streaming jobs: each streams one table's files to completion and returns the result.
 
-The stream reads the table's file in ``tables_dir`` (files landing in a folder in
-production), runs until everything available is processed and returns the table
-its sink holds.
+The stream reads the table in ``tables_dir``, a single file or a folder of part files,
+runs until everything available is processed and returns the table its sink holds.
 """
 
 from __future__ import annotations
@@ -12,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import frames
 from rollcall.plans import inputs
 from rollcall.plans.sync import DISTRO_COLUMNS, TEAM_COLUMNS, roster_counts
+from rollcall.plans.xml_jobs import loaded_contacts
 from rollcall.session import work_dir
 from rollcall.sources import schemas, snapshots
 from rollcall.streaming import streams
 
 
 def _stream(spark, tables_dir, name):
-    return streams.parquet_stream(spark, tables_dir, schemas.TABLES[name], f"{name}.parquet", 1)
+    # A glob for the exact name: a plain path to a stream has to be a folder.
+    return streams.parquet_stream(spark, f"{tables_dir.rstrip('/')}/{name}[.]parquet", schemas.TABLES[name])
 
 
 def _run(query) -> None:
@@ -44,11 +45,11 @@ def stream_collect_errors(spark: SparkSession, tables_dir: str, work: str | None
 
 
 def stream_apply_setting_changes(spark: SparkSession, tables_dir: str, work: str | None = None,
-                                 buckets: int = 16) -> DataFrame:
+                                 buckets: int | None = None) -> DataFrame:
     """Keep the settings store current from the arriving change log."""
     work = work or work_dir(spark, "stream_settings")
     store = f"{work}/store"
-    streams.init_store(spark, store, inputs.table(spark, tables_dir, "settings_store"), buckets)
+    buckets = streams.init_store(spark, store, inputs.table(spark, tables_dir, "settings_store"), buckets)
     _run(
         streams.start_setting_changes(
             spark, _stream(spark, tables_dir, "setting_changes"), store, f"{work}/checkpoint", buckets
@@ -59,14 +60,10 @@ def stream_apply_setting_changes(spark: SparkSession, tables_dir: str, work: str
 
 def stream_load_xml_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Load XML files as they land; returns the loaded contact records."""
-    from rollcall.operators.xml_records import CONTACT_FIELDS
-
     work = work or work_dir(spark, "stream_xml")
     target, errors = f"{work}/contacts", f"{work}/errors"
     _run(streams.start_xml_loading(spark, _stream(spark, tables_dir, "xml_files"), target, errors, f"{work}/checkpoint"))
-    if not snapshots.exists(spark, target):
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in CONTACT_FIELDS))
-    return spark.read.parquet(target).select(*CONTACT_FIELDS)
+    return loaded_contacts(spark, target)
 
 
 def stream_sync_snapshots(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -61,12 +61,22 @@ def load_contacts(spark: SparkSession, docs: DataFrame, target: str, error_log:
 
     Each load writes its own committed folder (``load=<id>``) in both tables; a
     rerun with the same ``load_id`` after a stop finds them committed and appends
-    nothing twice. Records already present in ``target`` are not appended again.
+    nothing twice. Records of other finished loads are not appended again; files left by
+    an unfinished load do not count. Documents are parsed once, into a folder beside
+    ``target`` that both tables are written from.
     """
     rec_folder = f"{target.rstrip('/')}/load={load_id}"
     err_folder = f"{error_log.rstrip('/')}/load={load_id}"
+    parsed_folder = f"{target.rstrip('/')}_parsed/load={load_id}"
+    if snapshots.committed(spark, err_folder) and snapshots.committed(spark, rec_folder):
+        return
+    if not snapshots.committed(spark, parsed_folder):
+        found = xr.read_xml_records(docs, columns=xr.CONTACT_FIELDS, mark_malformed=True)
+        found.write.mode("overwrite").parquet(parsed_folder)
+    parsed = spark.read.parquet(parsed_folder)
     if not snapshots.committed(spark, err_folder):
-        bad = xr.malformed(docs).select(
+        broken = parsed.where(F.col("position").isNull()).select("doc_id")
+        bad = docs.join(broken, "doc_id", "left_semi").select(
             F.col("doc_id").alias("batch_seq"),
             F.lit("xml").alias("error_key"),
             F.array(F.col("file_name")).alias("items"),
@@ -75,11 +85,15 @@ def load_contacts(spark: SparkSession, docs: DataFrame, target: str, error_log:
         bad.write.mode("overwrite").parquet(err_folder)
     if snapshots.committed(spark, rec_folder):
         return
-    records = xr.read_xml_records(docs, columns=xr.CONTACT_FIELDS).drop("doc_id", "position").distinct()
-    if snapshots.exists(spark, target):
-        existing = spark.read.parquet(target).select(*xr.CONTACT_FIELDS)
-        records = records.subtract(existing)
-    records.write.mode("overwrite").parquet(rec_folder)
+    records = parsed.where(F.col("position").isNotNull()).select(*xr.CONTACT_FIELDS).distinct()
+    records.subtract(loaded_contacts(spark, target)).write.mode("overwrite").parquet(rec_folder)
+
+
+def loaded_contacts(spark: SparkSession, target: str) -> DataFrame:
+    """The contact records of every finished load in ``target``."""
+    loads = snapshots.committed_folders(spark, f"{target.rstrip('/')}/load=*")
+    schema = ", ".join(f"{name} string" for name in xr.CONTACT_FIELDS)
+    return spark.read.schema(schema).parquet(*loads) if loads else spark.createDataFrame([], schema)
 
 
 def load_xml_contacts(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -89,7 +103,7 @@ def load_xml_contacts(spark: SparkSession, tables_dir: str, target: str | None =
     target = target or f"{root}/contacts"
     error_log = error_log or f"{root}/errors"
     load_contacts(spark, _docs(spark, tables_dir), target, error_log, load_id)
-    return spark.read.parquet(target).select(*xr.CONTACT_FIELDS)
+    return loaded_contacts(spark, target)
 
 
 def export_team_xml(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

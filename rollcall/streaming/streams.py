@@ -5,19 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rollcall.operators import frames
 from rollcall.operators import pipelines
 from rollcall.operators.contacts import stage_contacts
 from rollcall.sources import keyed_store, snapshots
 
-STORE_COLUMNS = ["key", "value", "secret", "last_seq", "op"]
+STORE_SCHEMA = (
+    StructType().add("key", "string").add("value", "string").add("secret", "boolean").add("last_seq", "long")
+    .add("op", "string")
+)
+STORE_COLUMNS = STORE_SCHEMA.names
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files matching ``pattern`` that land in ``folder``.
 
+    ``folder`` may itself be a glob, such as one matching a table stored as either a single
+    file or a folder of part files.
+
     The schema is declared, never inferred; files already processed are tracked in
     the query's checkpoint.
     """
@@ -55,12 +63,23 @@ def start_error_buckets(errors: DataFrame, sink: str, checkpoint: str, available
     ).start()
 
 
-def init_store(spark: SparkSession, store: str, base: DataFrame, buckets: int) -> None:
-    """Create the keyed settings store from its stored state, unless it exists."""
+def init_store(spark: SparkSession, store: str, base: DataFrame, buckets: int | None = None) -> int:
+    """Create the keyed settings store from its stored state, unless it exists.
+
+    Returns its number of buckets, by default one that follows the number of settings.
+    """
     rows = base.select(
         "key", "value", "secret", F.lit(None).cast("bigint").alias("last_seq"), F.lit("add").alias("op")
     )
-    keyed_store.ensure_keyed(spark, store, rows, "key", buckets)
+    return keyed_store.ensure_keyed(spark, store, rows, "key", buckets)
+
+
+def merge_changes(spark: SparkSession, store: str, last: DataFrame, buckets: int, merge_id: str) -> None:
+    """Merge the last change per key into the store where its seq is larger than the stored one."""
+    newer = F.col("_old_last_seq").isNull() | (F.col("last_seq") > F.col("_old_last_seq"))
+    keyed_store.merge_keyed(
+        spark, store, last.select(*STORE_COLUMNS), "key", buckets, f"{store.rstrip('/')}_merges", merge_id, keep=newer
+    )
 
 
 def start_setting_changes(spark: SparkSession, changes: DataFrame, store: str, checkpoint: str,
@@ -80,22 +99,17 @@ def start_setting_changes(spark: SparkSession, changes: DataFrame, store: str, c
         .agg(F.max_by(F.struct("op", "value", "secret", F.col("seq")), F.col("seq")).alias("_c"))
         .select("key", "_c.value", "_c.secret", F.col("_c.seq").alias("last_seq"), "_c.op")
     )
-    work = f"{store.rstrip('/')}_merges"
-    newer = F.col("_old_last_seq").isNull() | (F.col("last_seq") > F.col("_old_last_seq"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_store.merge_keyed(
-            spark, store, batch.select(*STORE_COLUMNS), "key", buckets, work, f"{batch_id:012d}", keep=newer
-        )
+        merge_changes(spark, store, batch, buckets, f"{batch_id:012d}")
 
     return _writer(last, checkpoint, available_now, "update").foreachBatch(upsert).start()
 
 
 def store_state(spark: SparkSession, store: str) -> DataFrame:
     """The settings as of the store: present keys with value, secret and last_seq."""
-    return keyed_store.read_keyed(spark, store).where(F.col("op") == "add").select(
-        "key", "value", "secret", "last_seq"
-    )
+    rows = keyed_store.read_keyed(spark, store, STORE_SCHEMA)
+    return rows.where(F.col("op") == "add").select("key", "value", "secret", "last_seq")
 
 
 def start_xml_loading(spark: SparkSession, docs: DataFrame, target: str, error_log: str, checkpoint: str,
@@ -118,8 +132,9 @@ def start_roster_sync(spark: SparkSession, exports: DataFrame, distro: DataFrame
                       available_now: bool = True) -> StreamingQuery:
     """Reconcile both rosters each time a directory export arrives.
 
-    Each micro-batch is treated as one export (read exports with one file per
-    trigger). The batch is staged, both rosters are reconciled from the last
+    Each micro-batch is treated as one whole export: do not cap the files per trigger, and
+    let an export's files appear together, or people listed in a file that comes later
+    count as absent. The batch is staged, both rosters are reconciled from the last
     published version (the given tables at first) and published together as the
     batch's version; republishing a version that is committed does nothing.
     """
