@@ -239,9 +239,9 @@ def team_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(~same, 1)).alias("deactivated"),
         F.count(F.when(same, 1)).alias("unchanged"),
     )
-    one = F.lit(1).alias("_one")
-    counts = inserted.select("*", one).join(stored.select("*", one), "_one")
-    return _outcomes(counts, ["inserted", "deactivated", "unchanged"])
+    outcomes = ["inserted", "deactivated", "unchanged"]
+    counts = inserted.unionByName(stored, allowMissingColumns=True).agg(*[F.sum(name).alias(name) for name in outcomes])
+    return _outcomes(counts, outcomes)
 
 
 def assign_ids(df: DataFrame, id_col: str, order_by, start: F.Column) -> DataFrame:
