@@ -120,8 +120,10 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _sharing_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs from different groups that can be similar enough, by an exact prefix filter.
 
-    A similar text has at least ``percent`` % of a text's shingles, so it has one of the
-    rarest ``100 - percent`` % and one more.
+    Shingles are ranked from rare to frequent, alike in all texts. After the first shingle
+    that two texts share, each has to have enough left for the overlap that their sizes
+    ask for. So it is among the rarest ``100 - percent`` % and one more of the larger text,
+    and among about half as many of the smaller one.
     """
     shingles = apart.join(sets, "id").select(
         "id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
@@ -130,16 +132,18 @@ def _sharing_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> D
     rank = F.row_number().over(Window.partitionBy("id").orderBy("often", "shingle"))
     rare = stored(
         shingles.join(often, "shingle")
-        .withColumn("rank", rank)
-        .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("often") > 1))
-        .select("shingle", "id", "component", "n"),
+        .withColumn("left", F.col("n") - rank + 1)
+        .where((100 * F.col("left") >= percent * F.col("n")) & (F.col("often") > 1))
+        .select("shingle", "id", "component", "n", "left"),
         "rare",
     )
-    others = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "n")))
-    alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    smaller = rare.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
+    larger = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "left")))
+    enough = (100 + percent) * F.least("left", "other_left") >= percent * (F.col("n") + F.col("other_n"))
+    in_order = (F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("id") < F.col("other_id")))
     return (
-        rare.join(others, "shingle")
-        .where(alike & (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")))
+        smaller.join(larger, "shingle")
+        .where(enough & in_order & (F.col("component") != F.col("other_component")))
         .select("id", F.col("other_id").alias("other"))
         .distinct()
     )
