@@ -11,7 +11,7 @@ from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.html_text import extract_main_text
 from rollcall.llm.language import identify_language, train_language_model
 from rollcall.llm.mixing import balanced_mix, rake
-from rollcall.llm.near_texts import NearTexts, near_text_groups
+from rollcall.llm.near_texts import NearTexts, _sharing_rare_shingles, near_text_groups
 from rollcall.llm.near_vectors import near_vector_groups
 from rollcall.llm.repeats import without_repeats
 from rollcall.llm.sharding import shard_rows, shuffled_positions
@@ -56,6 +56,17 @@ def test_near_text_groups(documents):
     assert (rows[1]["n_shingles"], rows[6]["n_shingles"], rows[8]["n_shingles"]) == (198, 0, 1)
 
 
+def test_rare_shingle_filter_loses_no_link(spark):
+    """Sets around the threshold, of several sizes, against a comparison of all pairs."""
+    draw = random.Random(5)
+    sets = {i: {n for n in range(60) if draw.random() > 0.08} | set(draw.sample(range(60, 90), draw.randrange(5))) for i in range(80)}
+    alike = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    stored_sets = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, shingles array<long>")
+    apart = stored_sets.select("id", F.col("id").alias("component"))
+    found = {tuple(sorted(r)) for r in _sharing_rare_shingles(apart, stored_sets, 85).collect()}
+    assert 50 < len(alike) < 3000 and alike <= found
+
+
 def test_without_repeats(documents, texts):
     rows = {r["doc_id"]: r for r in without_repeats(documents).collect()}
     assert rows[2]["n_removed"] == 200 and rows[2]["text"] == ""
