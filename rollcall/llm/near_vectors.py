@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by NN-descent.
 
 Every vector keeps a short list of its nearest neighbours. The lists start from random
-hyperplane trees and improve by looking at the neighbours of neighbours. Lists that are
-full of near-duplicates are enlarged to the whole linked group, where links are counted.
+hyperplane trees and improve by looking at the neighbours of neighbours. The lists only
+lead the search: whatever is compared on the way also tells which vectors its links join,
+however many they are. Links are then counted within each joined group.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from rollcall.llm.storage import stored
 
 NEIGHBOURS = 8
 TREES = 4
-LEAF = 128  # vectors compared with each other at once; larger leaves are split at random
+LEAF = 128  # vectors that a leaf of a tree has on average, and most neighbours compared at once
 BLOCK = 512
 AUDITED = 200  # vectors whose links are also counted by comparing them with all others
 RECALL = 0.99
 MOST_ROUNDS = 6
 
-_PAIRS = "id long, other long, cosine double"
+_PAIRS = "id long, other long, cosine double, joined boolean"
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -34,44 +35,75 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors of each gathered group; keep the nearest few of each."""
-    for batch in batches:
-        for members in batch.column("members"):
-            own = members.values
-            ids = own.field("id").to_numpy()
-            if len(ids) < 2:
-                continue
-            units = _units(own.field("vector"))
-            cosines = units @ units.T
-            np.fill_diagonal(cosines, -2)
-            most = min(NEIGHBOURS, len(ids) - 1)
-            near = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
-            columns = [np.repeat(ids, most), ids[near].ravel(), np.take_along_axis(cosines, near, 1).ravel()]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "other", "cosine"])
-
-
-def _gathered(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
-    """Vectors by group, groups of over ``most`` vectors split at random."""
+def _joined(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row that it reaches by links."""
+    first = np.arange(len(near))
+    while True:
+        lowest = np.minimum(first, np.where(near, first, len(near)).min(axis=1, initial=len(near)))
+        lowest = lowest[lowest]
+        if (lowest == first).all():
+            return first
+        first = lowest
+
+
+def _nearest(threshold: float):
+    """Compare the vectors of each gathered group.
+
+    The nearest few of each vector are returned, and one ``joined`` row for each vector
+    that links lead to an earlier one of its group.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                own = members.values
+                ids = own.field("id").to_numpy()
+                if len(ids) < 2:
+                    continue
+                units = _units(own.field("vector"))
+                cosines = units @ units.T
+                np.fill_diagonal(cosines, -2)
+                most = min(NEIGHBOURS, len(ids) - 1)
+                near = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
+                linked = np.flatnonzero((cosines >= threshold).any(axis=1))
+                first = _joined(cosines[np.ix_(linked, linked)] >= threshold)
+                later = first != np.arange(len(linked))
+                columns = [
+                    np.concatenate([np.repeat(ids, most), ids[linked[later]]]),
+                    np.concatenate([ids[near].ravel(), ids[linked[first[later]]]]),
+                    np.concatenate([np.take_along_axis(cosines, near, 1).ravel(), np.ones(later.sum())]),
+                    np.arange(len(ids) * most + later.sum()) >= len(ids) * most,
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in columns], names=["id", "other", "cosine", "joined"]
+                )
+
+    return run
+
+
+def _parted(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
+    """Add ``part`` and ``parts``: groups of over ``most`` vectors are split at random."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias("parts"))
-    part = F.pmod(F.xxhash64("id", *keys), F.col("parts")).alias("part")
-    return (
-        rows.join(sizes, keys)
-        .groupBy(*keys, part)
-        .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
-        .select("members")
-    )
+    return rows.join(sizes, keys).withColumn("part", F.pmod(F.xxhash64("id", *keys), F.col("parts")))
+
+
+def _gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.collect_list(F.struct("id", "vector")).alias("members")).select("members")
 
 
 def _best(pairs: DataFrame) -> DataFrame:
-    """The nearest few neighbours of every vector."""
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "other"))
-    once = pairs.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
-    return once.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place")
+    """The nearest few neighbours of every vector, and all that links have joined it to."""
+    place = F.row_number().over(Window.partitionBy("id", "joined").orderBy(F.desc("cosine"), "other"))
+    once = pairs.groupBy("id", "other", "joined").agg(F.max("cosine").alias("cosine"))
+    once = once.withColumn("place", place).where(F.col("joined") | (F.col("place") <= NEIGHBOURS))
+    return once.select("id", "other", "cosine", "joined")
 
 
-def _planted(vectors: DataFrame, seed: int) -> DataFrame:
-    """First lists: vectors that fall into the same leaf of a random hyperplane tree."""
+def _planted(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """First lists: vectors that fall into the same leaf of a random hyperplane tree.
+
+    All vectors of a leaf are compared, those of a large leaf block against block.
+    """
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,17 +126,22 @@ def _planted(vectors: DataFrame, seed: int) -> DataFrame:
     kinds = {f.name: f.dataType.simpleString() for f in vectors.schema}
     rows = vectors.join(sizes, ["label", "width"]).select("id", "label", "width", "vector", "depth")
     placed = rows.mapInArrow(leaves, f"id long, label {kinds['label']}, width int, vector {kinds['vector']}, leaf long")
-    return _gathered(stored(placed, "leaves"), ["label", "width", "leaf"], 2 * LEAF).mapInArrow(_nearest, _PAIRS)
+    leaf = ["label", "width", "leaf"]
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with")
+    blocks = _parted(stored(placed, "leaves"), leaf, BLOCK).select(*leaf, "id", "vector", "part", every)
+    blocks = blocks.withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")})
+    return _gathered(blocks, [*leaf, "low", "high"]).mapInArrow(_nearest(threshold), _PAIRS)
 
 
-def _refined(lists: DataFrame, vectors: DataFrame) -> DataFrame:
+def _refined(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Compare all neighbours of each vector, in either direction, with each other."""
+    lists = pairs.where("not joined")
     sides = lists.select(F.col("id").alias("at"), F.col("other").alias("id")).unionByName(
         lists.select(F.col("other").alias("at"), "id")
     )
     sides = sides.unionByName(lists.select(F.col("id").alias("at"), "id")).distinct()
-    around = _gathered(sides.join(vectors.select("id", "vector"), "id"), ["at"], LEAF)
-    return _best(lists.unionByName(around.mapInArrow(_nearest, _PAIRS)))
+    around = _parted(sides, ["at"], LEAF).join(vectors.select("id", "vector"), "id")
+    return _best(pairs.unionByName(_gathered(around, ["at", "part"]).mapInArrow(_nearest(threshold), _PAIRS)))
 
 
 def _link_counts(groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -189,10 +226,10 @@ def near_vector_groups(
         "vectors",
     )
     truth = stored(_audit(vectors, threshold), "audit")
-    lists = stored(_best(_planted(vectors, 0)), "neighbours")
+    lists = stored(_best(_planted(vectors, threshold, 0)), "neighbours")
     for turn in range(1, MOST_ROUNDS + 1):
-        lists = stored(_refined(lists, vectors), "neighbours")
-        groups = connected_components(lists.where(F.col("cosine") >= threshold), "id", "other")
+        lists = stored(_refined(lists, vectors, threshold), "neighbours")
+        groups = connected_components(lists.where("joined"), "id", "other")
         counts = stored(_link_counts(groups.withColumnRenamed("node", "id"), vectors, threshold), "link_counts")
         found, true = (
             truth.join(counts, "id", "left")
@@ -201,7 +238,7 @@ def near_vector_groups(
         )
         if (found or 0) >= RECALL * (true or 0):
             break
-        lists = lists.unionByName(_planted(vectors, turn))
+        lists = lists.unionByName(_planted(vectors, threshold, turn))
     named = (
         vectors.select("label", "vector", "id", "copies")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")

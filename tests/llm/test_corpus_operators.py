@@ -123,6 +123,17 @@ def test_near_vectors(spark):
     }
 
 
+def test_near_vectors_joins_tight_sets(spark):
+    """Two sets of twelve, each closer to its own than to the other, but linked all across."""
+    draw = np.random.default_rng(3)
+    rows = []
+    for i in range(24):
+        vector = np.concatenate([[1.0, 0.15 * (i % 2)], draw.normal(size=14) * 0.005])
+        rows.append((i, vector.tolist(), 1))
+    got = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), 0.98)
+    assert {(r["n_links"], r["component_id"]) for r in got.collect()} == {(23, 0)}
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.example/x y", "é" * 600), (2, None, "é" * 600), (3, "u", None), (4, "u", "short"), (5, "u", "short"), (6, "u", "z" * 300_000)]
     archives = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
