@@ -8,6 +8,7 @@ however many they are. Links are then counted within each joined group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,9 @@ from rollcall.llm.components import connected_components
 from rollcall.llm.storage import stored
 
 NEIGHBOURS = 8
-TREES = 4
 LEAF = 128  # vectors that a leaf of a tree has on average, and most neighbours compared at once
 BLOCK = 512
-AUDITED = 200  # vectors whose links are also counted by comparing them with all others
-RECALL = 0.99
+MISSED = 0.001  # chance that no tree of a round has two vectors of just enough cosine in one leaf
 MOST_ROUNDS = 6
 
 _PAIRS = "id long, other long, cosine double, joined boolean"
@@ -102,29 +101,34 @@ def _best(pairs: DataFrame) -> DataFrame:
 def _planted(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
     """First lists: vectors that fall into the same leaf of a random hyperplane tree.
 
-    All vectors of a leaf are compared, those of a large leaf block against block.
+    All vectors of a leaf are compared, those of a large leaf block against block. A plane
+    parts two vectors with a chance of their angle over pi, so the depth of the trees tells
+    how many it takes to miss a linked pair with a chance of ``MISSED`` at most.
     """
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for width in set(batch.column("width").to_pylist()):
-                part = batch.filter(pa.array(batch.column("width").to_numpy() == width))
-                units = _units(part.column("vector"))
-                depths = part.column("depth").to_numpy()
-                for tree in range(TREES):
+                wide = batch.filter(pa.array(batch.column("width").to_numpy() == width))
+                for tree in range(max(wide.column("trees").to_pylist())):
+                    part = wide.filter(pa.array(wide.column("trees").to_numpy() > tree))
                     planes = np.random.default_rng([seed, tree, width]).normal(size=(width, 30))
-                    sides = (units @ planes > 0) @ (1 << np.arange(30))
-                    leaf = pa.array((sides & ((1 << depths) - 1)) * TREES + tree)
+                    sides = (_units(part.column("vector")) @ planes > 0) @ (1 << np.arange(30))
+                    leaf = pa.array((sides & ((1 << part.column("depth").to_numpy().astype(np.int64)) - 1)) + (tree << 30))
                     yield pa.RecordBatch.from_arrays(
                         [part.column(c) for c in ("id", "label", "width", "vector")] + [leaf],
                         names=["id", "label", "width", "vector", "leaf"],
                     )
 
-    sizes = vectors.groupBy("label", "width").agg(
-        F.least(F.lit(30), F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / LEAF)))).cast("int").alias("depth")
+    together = F.pow(F.lit(1 - math.acos(threshold) / math.pi), "depth")
+    trees = F.when(together < 1, F.ceil(math.log(MISSED) / F.log(1 - together))).otherwise(1).cast("int")
+    sizes = (
+        vectors.groupBy("label", "width")
+        .agg(F.least(F.lit(30), F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / LEAF)))).cast("int").alias("depth"))
+        .withColumn("trees", trees)
     )
     kinds = {f.name: f.dataType.simpleString() for f in vectors.schema}
-    rows = vectors.join(sizes, ["label", "width"]).select("id", "label", "width", "vector", "depth")
+    rows = vectors.join(sizes, ["label", "width"]).select("id", "label", "width", "vector", "depth", "trees")
     placed = rows.mapInArrow(leaves, f"id long, label {kinds['label']}, width int, vector {kinds['vector']}, leaf long")
     leaf = ["label", "width", "leaf"]
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with")
@@ -173,30 +177,15 @@ def _link_counts(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     return gathered.select("members").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
-    """True link counts of a few vectors, compared with every vector of their label."""
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
-    by_kind: dict = {}
-    for row in chosen:
-        by_kind.setdefault((row["label"], row["width"]), []).append((row["id"], row["vector"]))
-    shared = vectors.sparkSession.sparkContext.broadcast(by_kind)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds = list(zip(batch.column("label").to_pylist(), batch.column("width").to_pylist(), strict=True))
-            for kind in set(kinds) & set(shared.value):
-                part = batch.filter(pa.array([k == kind for k in kinds]))
-                tests = np.array([v for _, v in shared.value[kind]], dtype=np.float64)
-                tests /= np.linalg.norm(tests, axis=1, keepdims=True)
-                ids = np.array([i for i, _ in shared.value[kind]])
-                near = (tests @ _units(part.column("vector")).T >= threshold) | (
-                    ids[:, None] == part.column("id").to_numpy()
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(near @ part.column("copies").to_numpy())], names=["id", "n"]
-                )
-
-    return vectors.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("true_n"))
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Joined pairs whose vectors are in different groups."""
+    of = lambda column: groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
+    return (
+        pairs.where("joined")
+        .join(of("id"), "id", "left")
+        .join(of("other"), "other", "left")
+        .where(F.coalesce("id_group", "id") != F.coalesce("other_group", "other"))
+    )
 
 
 def near_vector_groups(
@@ -210,8 +199,9 @@ def near_vector_groups(
     without a label or an id, link with nothing. Only vectors of equal length are
     compared. Equal vectors are one class, so copies cost nothing.
 
-    After each round of refinement, a sample is compared with all vectors; rounds go on
-    until at least ``RECALL`` of its links are found.
+    After each round of refinement, new trees look for links independently of all before.
+    Rounds go on until these join no two groups, small or large; if the last round's still
+    do, an error is raised.
     """
     rows = embeddings.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label")
@@ -225,20 +215,17 @@ def near_vector_groups(
         .withColumn("width", F.size("vector")),
         "vectors",
     )
-    truth = stored(_audit(vectors, threshold), "audit")
-    lists = stored(_best(_planted(vectors, threshold, 0)), "neighbours")
+    pairs = stored(_best(_planted(vectors, threshold, 0)), "neighbours")
     for turn in range(1, MOST_ROUNDS + 1):
-        lists = stored(_refined(lists, vectors, threshold), "neighbours")
-        groups = connected_components(lists.where("joined"), "id", "other")
-        counts = stored(_link_counts(groups.withColumnRenamed("node", "id"), vectors, threshold), "link_counts")
-        found, true = (
-            truth.join(counts, "id", "left")
-            .agg(F.sum(F.coalesce("n", F.lit(1)) - 1), F.sum(F.col("true_n") - 1))
-            .first()
-        )
-        if (found or 0) >= RECALL * (true or 0):
+        pairs = stored(_refined(pairs, vectors, threshold), "neighbours")
+        groups = connected_components(pairs.where("joined"), "id", "other")
+        fresh = stored(_best(_planted(vectors, threshold, turn)), "neighbours")
+        if _still_apart(fresh, groups).isEmpty():
             break
-        lists = lists.unionByName(_planted(vectors, threshold, turn))
+        pairs = _best(pairs.unionByName(fresh))
+    else:
+        raise RuntimeError(f"After {MOST_ROUNDS} rounds, new trees still find links between groups of vectors.")
+    counts = _link_counts(groups.withColumnRenamed("node", "id"), vectors, threshold)
     named = (
         vectors.select("label", "vector", "id", "copies")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.llm import near_vectors
 from rollcall.llm.components import connected_components
 from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.html_text import extract_main_text
@@ -134,6 +135,23 @@ def test_near_vectors_joins_tight_sets(spark):
     assert {(r["n_links"], r["component_id"]) for r in got.collect()} == {(23, 0)}
 
 
+def test_near_vectors_finds_pairs_beside_a_large_group(spark, monkeypatch):
+    """Small leaves make trees as deep as those of a large table."""
+    monkeypatch.setattr(near_vectors, "LEAF", 4)
+    draw = np.random.default_rng(4)
+    units = np.linalg.qr(draw.normal(size=(300, 64, 2)))[0]
+    pairs = np.stack([units[:, :, 0], 0.981 * units[:, :, 0] + (1 - 0.981**2) ** 0.5 * units[:, :, 1]], axis=1)
+    group = np.eye(64)[0] + draw.normal(size=(500, 64)) * 0.005
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([pairs.reshape(-1, 64), group]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vector_groups(table, 0.98).collect()}
+    assert got == {i: (1, i - i % 2) if i < 600 else (499, 600) for i in range(1100)}
+    monkeypatch.setattr(near_vectors, "MISSED", 0.9)
+    monkeypatch.setattr(near_vectors, "MOST_ROUNDS", 1)
+    with pytest.raises(RuntimeError):
+        near_vector_groups(table, 0.98)
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.example/x y", "é" * 600), (2, None, "é" * 600), (3, "u", None), (4, "u", "short"), (5, "u", "short"), (6, "u", "z" * 300_000)]
     archives = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
