@@ -7,7 +7,6 @@ topic into one sampling probability for each combination.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.sql import DataFrame
@@ -17,38 +16,32 @@ from rollcall.llm.storage import stored
 
 OTHER = "(other)"
 TOPICS = 8
-TOPIC_SAMPLE = 2000  # documents that the topics are learned from
 _STEPS = 500
 
 
 def with_topics(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``topic`` and ``n_tokens``: the nearest of eight clusters of word use, and the words.
 
-    The clusters are learned from ``TOPIC_SAMPLE`` documents, chosen by a hash of their
-    text; every document is then assigned. Null and empty texts have no topic and no
-    tokens. If fewer than eight different texts are there to learn from, none has a topic. Existing columns of these names are replaced.
+    The clusters are learned from all documents, those of equal word use counting once.
+    With fewer than eight different ones there are as many topics. Null and empty texts
+    have no topic and no tokens. Existing columns of these names are replaced.
     """
     texts = documents.drop("topic", "n_tokens", "_text", "_words", "_counts", "_use", "_cluster")
     texts = texts.withColumn("_text", F.coalesce(F.col(text_column), F.lit("")))
-    use = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\s+"),
-            HashingTF(inputCol="_words", outputCol="_counts", numFeatures=128),
-            Normalizer(inputCol="_counts", outputCol="_use"),
-        ]
+    words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\s+").transform(texts)
+    counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=128).transform(words)
+    use = Normalizer(inputCol="_counts", outputCol="_use")
+    # in a fixed order, as the first centres are drawn by place
+    different = stored(
+        counted.where(F.size("_words") > 0).select("_counts").distinct().sortWithinPartitions(F.xxhash64("_counts")),
+        "word_use",
     )
-    known = texts.where(F.trim("_text") != "").select("_text")
-    sample = stored(known.orderBy(F.xxhash64("_text"), F.length("_text")).limit(TOPIC_SAMPLE), "topic_sample")
-    features = use.fit(texts)  # nothing is learned here: all three steps are fixed functions
-    learned = stored(features.transform(sample).select("_use").distinct(), "topic_sample")
-    if learned.count() < TOPICS:
-        return (
-            features.transform(texts)
-            .withColumns({"topic": F.lit(None).cast("string"), "n_tokens": F.size("_words").cast("long")})
-            .drop("_text", "_words", "_counts", "_use")
-        )
-    clusters = KMeans(featuresCol="_use", predictionCol="_cluster", k=TOPICS, seed=5, initMode="random", maxIter=10)
-    assigned = clusters.fit(learned).transform(features.transform(texts))
+    if different.isEmpty():
+        assigned = counted.withColumns({"_use": F.lit(None), "_cluster": F.lit(None)})
+    else:
+        clusters = KMeans(featuresCol="_use", predictionCol="_cluster", k=TOPICS, seed=5, initMode="random", maxIter=10)
+        clusters.setSolver("row")  # the other solver fails with fewer rows than clusters
+        assigned = clusters.fit(use.transform(different)).transform(use.transform(counted))
     return assigned.withColumns(
         {
             "topic": F.when(F.size("_words") > 0, F.concat(F.lit("topic "), F.col("_cluster").cast("string"))),

@@ -11,7 +11,7 @@ from rollcall.llm.components import connected_components
 from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.html_text import extract_main_text
 from rollcall.llm.language import identify_language, train_language_model
-from rollcall.llm.mixing import balanced_mix, rake
+from rollcall.llm.mixing import balanced_mix, rake, with_topics
 from rollcall.llm.near_texts import NearTexts, _sharing_rare_shingles, near_text_groups
 from rollcall.llm.near_vectors import near_vector_groups
 from rollcall.llm.repeats import without_repeats
@@ -115,6 +115,13 @@ def test_rake_meets_targets(documents):
     assert balanced_mix(documents).count() == documents.count()
 
 
+def test_few_different_texts_have_topics(spark):
+    rows = [(i, " ".join(words(i % 3, 20)), "en", "s") for i in range(30)] + [(30, None, "en", "s")]
+    topics = {r["doc_id"]: r["topic"] for r in with_topics(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert topics.pop(30) is None and None not in topics.values()
+    assert len(set(topics.values())) == 3 and all(topics[i] == topics[i % 3] for i in topics)
+
+
 def test_near_vectors(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [2.0, 0.0], 2), (4, [0.0, 1.0], 1), (5, [0.0, 0.0], 1), (6, None, 1)]
     rows += [(7, [float("nan"), 1.0], 1), (8, [1.0, 0.0], None), (9, [1.0, 0.0], 1), (10, [1.0], 1)]
