@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.storage import stored
 
-OTHER = "(other)"
 TOPICS = 8
+DENSE = 500_000  # most combinations of values that are raked in the driver's memory
 _STEPS = 500
 
 
@@ -50,18 +50,13 @@ def with_topics(documents: DataFrame, text_column: str = "text") -> DataFrame:
     ).drop("_text", "_words", "_counts", "_use", "_cluster")
 
 
-def tempered_targets(sizes: DataFrame, column: str, size: str, power: float = 0.5, most: int = 64) -> dict[str, float]:
-    """Target shares in proportion to ``total ** power``, which lifts small values of a column.
+def tempered_targets(sizes: DataFrame, column: str, size: str, power: float = 0.5) -> DataFrame:
+    """Target weights in proportion to ``total ** power``, which lifts small values of a column.
 
-    The ``most`` largest values get a share of their own; all others share one.
+    Returns ``value`` and ``weight``, one row for each value; null is a value like others.
     """
-    totals = sizes.groupBy(column).agg(F.sum(size).alias("total")).where(F.col(column).isNotNull())
-    top = totals.where("total > 0").orderBy(F.desc("total"), column).limit(most).collect()
-    weights = {row[0]: float(row["total"]) ** power for row in top}
-    whole = sizes.agg(F.sum(size)).first()[0] or 0
-    if (rest := whole - sum(row["total"] for row in top)) > 0:
-        weights[OTHER] = float(rest) ** power
-    return {value: weight / sum(weights.values()) for value, weight in weights.items()}
+    total = F.coalesce(F.sum(size), F.lit(0)).cast("double")
+    return sizes.groupBy(F.col(column).alias("value")).agg(F.pow(total, F.lit(power)).alias("weight"))
 
 
 def rake(present: np.ndarray, targets: list[np.ndarray], total: float) -> np.ndarray:
@@ -79,9 +74,48 @@ def rake(present: np.ndarray, targets: list[np.ndarray], total: float) -> np.nda
     return taken
 
 
+def _matched(left: DataFrame, right: DataFrame, pairs: dict[str, str]) -> DataFrame:
+    """Left join on columns of different names, where null equals null."""
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in pairs.items()]
+    return left.join(right, same, "left").drop(*pairs.values())
+
+
+def _raked_here(cells: DataFrame, names: list[str], total: float) -> DataFrame:
+    """Rake all combinations in the driver's memory."""
+    rows = cells.collect()
+    values = [{v: i for i, v in enumerate(dict.fromkeys(row[name] for row in rows))} for name in names]
+    places = tuple(np.array([own[row[name]] for row in rows]) for name, own in zip(names, values, strict=True))
+    present = np.zeros([len(own) for own in values])
+    present[places] = [row["_present"] for row in rows]
+    targets = [np.zeros(len(own)) for own in values]
+    for k, target in enumerate(targets):
+        target[places[k]] = [row[f"_target_{k}"] for row in rows]
+    taken = rake(present, targets, total)[places]
+    schema = cells.select(*names, "_present", F.col("_present").alias("_taken")).schema
+    table = [(*(row[name] for name in names), row["_present"], float(t)) for row, t in zip(rows, taken, strict=True)]
+    return F.broadcast(cells.sparkSession.createDataFrame(table, schema))
+
+
+def _raked_in_spark(cells: DataFrame, names: list[str], total: float, whole: float) -> DataFrame:
+    """The steps of ``rake`` on a table, for any number of combinations."""
+    taken = cells.withColumn("_taken", F.col("_present") * total / max(whole, 1))
+    for _ in range(_STEPS):
+        step = taken.withColumn("_before", F.col("_taken"))
+        for k, name in enumerate(names):
+            sums = step.groupBy(F.col(name).alias("_value")).agg(F.sum("_taken").alias("_sum"))
+            factor = F.when(F.col("_sum") > 0, F.col(f"_target_{k}") * total / F.col("_sum")).otherwise(0.0)
+            step = _matched(step, sums, {name: "_value"})
+            step = step.withColumn("_taken", F.least("_present", F.col("_taken") * factor)).drop("_sum")
+        step = stored(step, "raked")
+        taken = step.drop("_before")
+        if (step.agg(F.max(F.abs(F.col("_taken") - F.col("_before")))).first()[0] or 0) < 1e-6 * max(total, 1):
+            break
+    return taken.select(*names, "_present", "_taken")
+
+
 def mix_to_targets(
     documents: DataFrame,
-    targets: dict[str, dict[str, float]],
+    targets: dict[str, DataFrame],
     size: str = "n_tokens",
     share: float = 0.5,
     id_column: str = "doc_id",
@@ -89,40 +123,37 @@ def mix_to_targets(
 ) -> DataFrame:
     """Add ``keep_probability`` and ``sampled`` to every document.
 
-    ``targets`` gives for each column the wanted share of tokens by value; values without
-    a share, and nulls, count as ``(other)``. About ``share`` of all tokens are sampled.
+    ``targets`` gives for each column a table of ``value`` and ``weight``: the tokens wanted
+    of each value, in proportion. Every value has its own target, however many there are;
+    those without a weight are not wanted. About ``share`` of all tokens are sampled.
     A combination that has too few tokens is taken whole, and the others make up for it
     as far as they can. The choice depends on the id and ``seed`` alone, so rows that
     repeat an id in the same combination stay or go together.
 
-    What reaches the driver has one row for each combination of named values.
+    Up to ``DENSE`` combinations are raked in the driver's memory, more of them in Spark.
     """
     documents = documents.drop("keep_probability", "sampled")
     names = list(targets)
-    groups = [f"_group_{k}" for k in range(len(names))]
-    grouped = documents.withColumns(
-        {
-            group: F.when(F.col(name).isin([v for v in targets[name] if v != OTHER]), F.col(name)).otherwise(OTHER)
-            for group, name in zip(groups, names, strict=True)
-        }
-    )
-    cells = grouped.groupBy(*groups).agg(F.sum(size).alias("tokens")).collect()
-    values = [sorted({OTHER, *targets[name]}) for name in names]
-    places = [tuple(v.index(row[g]) for v, g in zip(values, groups, strict=True)) for row in cells]
-    present = np.zeros([len(v) for v in values])
-    for place, row in zip(places, cells, strict=True):
-        present[place] = row["tokens"] or 0
-    wanted = [np.array([targets[name].get(v, 0.0) for v in own]) for name, own in zip(names, values, strict=True)]
-    taken = rake(present, [w / max(w.sum(), 1e-12) for w in wanted], share * present.sum())
-    chances = np.divide(taken, present, out=np.full(present.shape, share), where=present > 0)
-    rows = [(*(row[g] for g in groups), float(chances[place])) for place, row in zip(places, cells, strict=True)]
-    schema = ", ".join([*(f"{g} string" for g in groups), "keep_probability double"])
-    table = documents.sparkSession.createDataFrame(rows, schema)
+    cells = documents.groupBy(*names).agg(F.coalesce(F.sum(size), F.lit(0)).cast("double").alias("_present"))
+    combinations = 1
+    for k, target in enumerate(targets.values()):
+        target = stored(target, "targets")
+        count, weights = target.agg(F.count("*"), F.sum("weight")).first()
+        part = F.col("weight") / max(weights or 0, 1e-12)
+        cells = _matched(cells, target.select("value", part.alias(f"_target_{k}")), {names[k]: "value"})
+        cells = cells.fillna(0.0, [f"_target_{k}"])
+        combinations *= count + 1
+    cells = stored(cells, "cells")
+    whole = cells.agg(F.sum("_present")).first()[0] or 0
+    if combinations <= DENSE:
+        raked = _raked_here(cells, names, share * whole)
+    else:
+        raked = _raked_in_spark(cells, names, share * whole, whole)
+    chance = F.when(F.col("_present") > 0, F.col("_taken") / F.col("_present")).otherwise(share)
+    table = raked.select(*(F.col(n).alias(f"_of_{n}") for n in names), chance.alias("keep_probability"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / float(1 << 53)
-    return (
-        grouped.join(F.broadcast(table), groups)
-        .drop(*groups)
-        .withColumn("sampled", draw < F.col("keep_probability"))
+    return _matched(documents, table, {n: f"_of_{n}" for n in names}).withColumn(
+        "sampled", draw < F.col("keep_probability")
     )
 
 

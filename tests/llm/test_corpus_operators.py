@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm import near_vectors
+from rollcall.llm import mixing, near_vectors
 from rollcall.llm.components import connected_components
 from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.html_text import extract_main_text
 from rollcall.llm.language import identify_language, train_language_model
-from rollcall.llm.mixing import balanced_mix, rake, with_topics
+from rollcall.llm.mixing import balanced_mix, mix_to_targets, rake, tempered_targets, with_topics
 from rollcall.llm.near_texts import NearTexts, _sharing_rare_shingles, near_text_groups
 from rollcall.llm.near_vectors import near_vector_groups
 from rollcall.llm.repeats import without_repeats
@@ -115,6 +115,17 @@ def test_rake_meets_targets(documents):
     assert balanced_mix(documents).count() == documents.count()
 
 
+def test_every_source_has_its_own_target(spark, monkeypatch):
+    """Of 2 large and 100 small sources, all are sampled by the square root of what they hold."""
+    rows = [(i, f"s{i}" if i else None, lang, 10_000 if i < 2 else 100) for i in range(102) for lang in ("de", "en")]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
+    targets = {name: tempered_targets(sizes, name, "n_tokens") for name in ("source", "lang")}
+    for most in (mixing.DENSE, 0):
+        monkeypatch.setattr(mixing, "DENSE", most)
+        got = {r["doc_id"]: r["keep_probability"] for r in mix_to_targets(sizes, targets, share=0.1).collect()}
+        assert len(got) == 102 and np.isclose(got[2], 10 * got[0], rtol=1e-3) and np.isclose(got[2], got[101])
+
+
 def test_few_different_texts_have_topics(spark):
     rows = [(i, " ".join(words(i % 3, 20)), "en", "s") for i in range(30)] + [(30, None, "en", "s")]
     topics = {r["doc_id"]: r["topic"] for r in with_topics(spark.createDataFrame(rows, DOCUMENTS)).collect()}
