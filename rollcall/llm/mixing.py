@@ -84,7 +84,7 @@ def _raked_here(cells: DataFrame, names: list[str], total: float) -> DataFrame:
     """Rake all combinations in the driver's memory."""
     rows = cells.collect()
     values = [{v: i for i, v in enumerate(dict.fromkeys(row[name] for row in rows))} for name in names]
-    places = tuple(np.array([own[row[name]] for row in rows]) for name, own in zip(names, values, strict=True))
+    places = tuple(np.array([own[row[name]] for row in rows], dtype=np.int64) for name, own in zip(names, values, strict=True))
     present = np.zeros([len(own) for own in values])
     present[places] = [row["_present"] for row in rows]
     targets = [np.zeros(len(own)) for own in values]
