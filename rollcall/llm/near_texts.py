@@ -7,6 +7,7 @@ candidate counts only when the full shingle sets confirm it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,14 +28,27 @@ class NearTexts:
 
     With ``collection`` hashes of ``rows`` minima in each of the two collections there
     are ``collection ** 2`` keys from ``2 * collection * rows`` minima. Two texts of
-    similarity s share a key with probability ``(1 - (1 - s**rows)**collection) ** 2``:
-    99.7 % at 0.85 with the defaults, 99.99 % at 0.92.
+    similarity s share a key with probability ``(1 - (1 - s**rows)**collection) ** 2``.
+    The collections are as large as it takes for pairs of exactly ``percent`` to share
+    none with a chance of at most ``missed``; more similar ones are missed far less.
     """
 
     shingle_words: int = 5
     percent: int = 80
     rows: int = 3
-    collection: int = 7
+    missed: float = 0.001
+
+    @property
+    def collection(self) -> int:
+        alike = (self.percent / 100) ** self.rows
+        return 1 if alike >= 1 else math.ceil(math.log(self.missed / 2) / math.log(1 - alike))
+
+
+# The shingles of a text are counted in this many bins. Two texts have at most the sum of
+# the lesser counts in common, which rules out most pairs without their shingles.
+BINS = 128
+# Up to this many ids (8 MB) are sent to all tasks to pick rows; more are joined by shuffle.
+BROADCAST_IDS = 1 << 20
 
 
 SIGNATURE = (
@@ -82,19 +96,41 @@ def _sets(rule: NearTexts):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets, ends = shingle_sets(*word_hashes(pc.ascii_lower(part.column("text"))), rule.shingle_words)
+                owner = np.repeat(np.arange(part.num_rows), np.diff(ends))
+                places = owner * BINS + (sets % np.uint64(BINS)).astype(np.int64)
+                bins = np.bincount(places, minlength=part.num_rows * BINS).astype(np.int32)
+                every = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BINS)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), long_lists(sets, ends)], names=["id", "shingles"]
+                    [part.column("id"), long_lists(sets, ends), pa.ListArray.from_arrays(every, pa.array(bins))],
+                    names=["id", "shingles", "bins"],
                 )
 
     return run
 
 
+def _both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both their texts."""
+    other = sets.select(F.col("id").alias("other"), F.col(column).alias(f"other_{column}"))
+    return pairs.join(sets.select("id", column), "id").join(other, "other")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The pairs whose full shingle sets are similar enough.
+
+    Only the sets of pairs that the bins leave open are moved.
+    """
+    add = lambda total, value: total + value
+    whole = lambda bins: F.aggregate(bins, F.lit(0), add)
+    most = F.aggregate(F.zip_with("bins", "other_bins", lambda a, b: F.least(a, b)), F.lit(0), add)
+    possible = _both(pairs, sets, "bins").where(
+        (100 + percent) * most.cast("long") >= percent * (whole("bins").cast("long") + whole("other_bins"))
+    )
+    possible = stored(possible.select("id", "other"), "possible")
+    named = stored(possible.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "named")
+    sets = sets.join(F.broadcast(named) if named.count() <= BROADCAST_IDS else named, "id", "left_semi")
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     return (
-        pairs.join(sets, "id")
-        .join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
+        _both(possible, sets, "shingles")
         .where(100 * common >= percent * (F.size("shingles") + F.size("other_shingles") - common))
         .select("id", "other")
     )
@@ -194,7 +230,7 @@ def near_text_groups(
     members = stored(keys.join(shared.drop("last"), "key"), "members")
     pairs = members.where("id != other").select("id", "other").distinct()
     wanted = members.select("id").distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(rule), "id long, shingles array<long>"), "sets")
+    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(rule), "id long, shingles array<long>, bins array<int>"), "sets")
     links = stored(_confirmed(pairs, sets, rule.percent), "links")
     groups = connected_components(links, "id", "other")
 
