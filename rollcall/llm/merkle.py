@@ -65,9 +65,9 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
 def _levels(leaves: DataFrame, fanout: int) -> list[DataFrame]:
     """Tables of nodes from the leaves up: tree, place, node, size of its level, and siblings.
 
-    A tree ends at the level where it has one node.
+    A tree ends at the level where it has one node. Further columns stay with the leaves.
     """
-    levels, nodes = [], stored(leaves.select("tree", "place", "node", "size"), "leaves")
+    levels, nodes = [], leaves
     while True:
         single = nodes.where("size = 1").withColumns({"before": F.lit(""), "after": F.lit("")})
         level = stored(_with_siblings(nodes.where("size > 1"), fanout).unionByName(single), "level")
@@ -84,19 +84,18 @@ def _levels(leaves: DataFrame, fanout: int) -> list[DataFrame]:
 
 def _with_proofs(levels: list[DataFrame], fanout: int) -> DataFrame:
     """The leaves with ``proof``: the siblings on the way to the root of their tree, upwards."""
-    below = None
-    for level in reversed(levels):
-        ended = level.where("size = 1").withColumn("proof", F.array().cast(_STEPS))
-        if below is None:
-            below = ended
-            continue
-        above = below.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("proof").alias("_above"))
-        inner = level.where("size > 1").withColumn("_parent", _parent(fanout))
-        inner = inner.join(above, (F.col("tree") == F.col("_tree")) & (F.col("_parent") == F.col("_place")))
-        step = F.array(F.struct("before", "after"))
-        inner = inner.withColumn("proof", F.concat(step, F.col("_above"))).select(ended.columns)
-        below = stored(inner.unionByName(ended), "proofs")
-    return below.drop("size", "before", "after")
+    above = None
+    for number, level in reversed(list(enumerate(levels))):
+        found = level.where("size = 1").withColumn("proof", F.array().cast(_STEPS))
+        if above is not None:
+            inner = level.where("size > 1").withColumn("_parent", _parent(fanout))
+            inner = inner.join(above, (F.col("tree") == F.col("_tree")) & (F.col("_parent") == F.col("_place")))
+            proof = F.concat(F.array(F.struct("before", "after")), F.col("_above"))
+            found = found.unionByName(inner.withColumn("proof", proof).select(found.columns))
+        if number:
+            found = stored(found, "proofs")
+            above = found.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("proof").alias("_above"))
+    return found.drop("size", "before", "after")
 
 
 def folded(leaf: Column, proof: Column) -> Column:
@@ -140,16 +139,13 @@ def merkle_manifest(
     subroots = reduce(DataFrame.unionByName, (level.where("size = 1").select("tree", "node") for level in levels))
     upper = groups.select("tree", "_number").join(subroots, "tree")
     upper = upper.select(F.lit(0).cast("long").alias("tree"), F.col("_number").alias("place"), "node", F.col("tree").alias("_of"))
-    upper = stored(upper, "subroots")
-    top = _levels(upper.withColumn("size", F.lit(groups.count())), fanout)
+    top = _levels(stored(upper.withColumn("size", F.lit(groups.count())), "subroots"), fanout)
     root = top[-1].where("size = 1").select(F.col("node").alias("root"))
-    proofs = _with_proofs(top, fanout).select("place", F.col("proof").alias("_upper"))
-    upper = stored(
-        upper.join(proofs, "place").select(F.col("_of").alias("tree"), F.col("node").alias("subroot"), "_upper", root.scalar().alias("root")),
-        "upper",
+    upper = _with_proofs(top, fanout).select(
+        F.col("_of").alias("tree"), F.col("node").alias("subroot"), F.col("proof").alias("_upper"), root.scalar().alias("root")
     )
+    upper = stored(upper, "upper")
     found = _with_proofs(levels, fanout).withColumnRenamed("node", "leaf").join(F.broadcast(upper) if few else upper, "tree")
-    found = found.join(numbered.select("tree", "place", "_order", "_keep"), ["tree", "place"])
     return found.select(
         F.col("_order").alias(order),
         *(F.col(f"_keep.{name}").alias(name) for name in keep),
