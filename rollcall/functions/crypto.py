@@ -65,3 +65,13 @@ def decrypt_columns(df: DataFrame, cols, key: Column) -> DataFrame:
 def encrypted_equals(a: Column, key_a: Column, b: Column, key_b: Column) -> Column:
     """Whether two ciphertexts under their own keys hold the same plain text."""
     return decrypt(a, key_a) == decrypt(b, key_b)
+
+
+def sealed(value: Column, secret: Column, key: Column) -> Column:
+    """``value`` as it is stored: base64 ciphertext where ``secret`` is true, else plain text."""
+    return F.when(secret, F.base64(encrypt(value, key))).otherwise(value)
+
+
+def unsealed(value: Column, secret: Column, key: Column) -> Column:
+    """The plain text of a value stored by ``sealed``."""
+    return F.when(secret, decrypt(F.unbase64(value), key)).otherwise(value)

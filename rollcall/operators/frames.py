@@ -126,6 +126,22 @@ def collect_errors(errors: DataFrame, seq: str = "batch_seq") -> DataFrame:
     )
 
 
+def error_messages(errors: DataFrame) -> DataFrame:
+    """One row per message of the log: log_date, error_key, batch_seq, position and message.
+
+    A batch logged twice counts once. ``position`` counts from 1 within the batch, missing
+    messages included; these give no row themselves. ``log_date`` is the batch's own date in UTC,
+    whatever the session's time zone.
+    """
+    days = F.floor(F.unix_micros("logged_at") / 86_400_000_000).cast("int")
+    batches = error_batches(errors).dropDuplicates(["batch_seq"])
+    return (
+        batches.select(F.date_from_unix_date(days).alias("log_date"), "error_key", "batch_seq", F.posexplode("items").alias("_at", "message"))
+        .where("message IS NOT NULL")
+        .select("log_date", "error_key", "batch_seq", (F.col("_at") + 1).alias("position"), "message")
+    )
+
+
 def drain_errors(errors: DataFrame, key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split the log into (drained, remaining) for one bucket; no key means 'default'.
 

@@ -225,3 +225,31 @@ def record_vars(docs: DataFrame, root_tag: str = "records", record_tag: str = "r
                 yield (doc_id, pos, var.get(name_attr), var.text if var.text else None)
 
     return _per_document(docs, emit, "doc_id bigint, record int, var_name string, value string", schema)
+
+
+def record_fields(docs: DataFrame, names: list[str], mark_malformed: bool = False, root_tag: str = "records",
+                  record_tag: str = "record", var_tag: str = "var", name_attr: str = "var_name") -> DataFrame:
+    """One row per record of the record-format documents: doc_id, record (1-based) and ``names``.
+
+    Each field is the first non-empty text among the record's elements of exactly that
+    name, not stripped; NULL if there is none. With ``mark_malformed``, a document that is
+    not well-formed gives one row without a record number.
+    """
+    pa = _pa()
+    fields = [pa.field(name, pa.string()) for name in names]
+    schema = pa.schema([pa.field("doc_id", pa.int64()), pa.field("record", pa.int32()), *fields])
+
+    def emit(doc_id, root):
+        if root is None:
+            if mark_malformed:
+                yield (doc_id, None, *(None for _ in names))
+            return
+        for position, record in enumerate(root.findall(record_tag) if root.tag == root_tag else (), start=1):
+            found = {}
+            for var in record.findall(var_tag):
+                if var.text:
+                    found.setdefault(var.get(name_attr), var.text)
+            yield (doc_id, position, *(found.get(name) for name in names))
+
+    ddl = ", ".join(["doc_id bigint", "record int", *(f"`{name}` string" for name in names)])
+    return _per_document(docs, emit, ddl, schema)

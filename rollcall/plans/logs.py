@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import frames
 from rollcall.plans import inputs
-from rollcall.session import work_dir
+from rollcall.session import cut_lineage, work_dir
+from rollcall.sources.snapshots import exists
 from rollcall.sources.tables import write_replace
 from rollcall.streaming.streams import init_store, merge_changes, store_state
 
@@ -29,6 +30,18 @@ SELECT batch_seq,
 FROM error_batches WHERE items IS NOT NULL AND len(items) > 0
 """
 
+PUBLISH_DAILY_ERROR_LOG_SQL = """
+WITH b AS (
+  SELECT * FROM error_batches QUALIFY row_number() OVER (PARTITION BY batch_seq) = 1
+), m AS (
+  SELECT CAST(logged_at AS DATE) AS log_date,
+         CASE WHEN error_key IS NULL OR error_key = '' THEN 'default' ELSE error_key END AS error_key,
+         batch_seq, unnest(items) AS message, generate_subscripts(items, 1) AS position
+  FROM b
+)
+SELECT log_date, error_key, batch_seq, position, message FROM m WHERE message IS NOT NULL
+"""
+
 APPLY_SETTING_CHANGES_SQL = """
 WITH v AS (
   SELECT seq, key, lower(trim(op)) AS op, value, secret FROM setting_changes
@@ -64,6 +77,29 @@ def drain_errors(spark: SparkSession, tables_dir: str, key: str = "team",
     )
 
 
+def add_to_daily_log(messages: DataFrame, log_dir: str) -> None:
+    """Add the messages that the log at ``log_dir`` lacks, each in the folder of its date.
+
+    Dates without a new message are not touched, so a rerun changes nothing and a late
+    batch only adds to its own date. Files only ever appear: a run that was stopped while
+    its files did is put right by the next one. Busy dates are written by several tasks.
+    """
+    spark = messages.sparkSession
+    if exists(spark, log_dir):
+        logged = spark.read.schema(messages.schema).parquet(log_dir).select("log_date", "batch_seq", "position")
+        messages = messages.join(logged, ["log_date", "batch_seq", "position"], "left_anti")
+    new = cut_lineage(messages)
+    new.repartitionByRange("log_date", "batch_seq").write.mode("append").partitionBy("log_date").parquet(log_dir)
+
+
+def publish_daily_error_log(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Publish the error batches as one log per date, a message a row, and return the logs."""
+    messages = frames.error_messages(inputs.table(spark, tables_dir, "error_batches"))
+    target = log_dir or work_dir(spark, "daily_error_log")
+    add_to_daily_log(messages, target)
+    return spark.read.schema(messages.schema).parquet(target).select(messages.columns)
+
+
 def apply_setting_changes(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                           merge_id: str = "0") -> DataFrame:
     """Merge the change log into the keyed settings store and return the store's new state.

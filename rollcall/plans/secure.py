@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import crypto
 from rollcall.operators import frames
+from rollcall.operators.history import change_history
 from rollcall.plans import inputs
 from rollcall.session import work_dir
+from rollcall.sources.tables import write_replace
 
 ENCRYPT_DECRYPT_ROUNDTRIP_SQL = """
 SELECT distro_id, email, CAST(employee_id AS VARCHAR) AS employee_id, NULL::VARCHAR AS wrong_key_email
@@ -30,6 +32,24 @@ WITH v AS (
 SELECT key, secret, coalesce(secret, false) AS stored_encrypted, value FROM state
 """
 
+BUILD_SETTING_HISTORY_SQL = """
+WITH states AS (
+  SELECT key, -1 AS since, {'value': value, 'secret': secret} AS held FROM settings_store
+  UNION ALL
+  SELECT key, seq, CASE WHEN lower(trim(op)) = 'add' THEN {'value': value, 'secret': secret} END
+  FROM setting_changes
+  WHERE key IS NOT NULL AND key <> ''
+    AND ((lower(trim(op)) = 'add' AND value IS NOT NULL AND value <> '') OR lower(trim(op)) = 'del')
+), turns AS (
+  SELECT * FROM states
+  QUALIFY held IS DISTINCT FROM lag(held) OVER (PARTITION BY key ORDER BY since)
+), periods AS (
+  SELECT *, lead(since) OVER (PARTITION BY key ORDER BY since) AS to_seq FROM turns
+)
+SELECT key, held.value AS value, held.secret AS secret, nullif(since, -1) AS from_seq, to_seq
+FROM periods WHERE held IS NOT NULL
+"""
+
 ENCRYPTED_EQUALS_SQL = """
 SELECT d.distro_id, d.email IS NOT NULL AND EXISTS (SELECT 1 FROM team_roster t WHERE t.email = d.email) AS in_team
 FROM distro_roster d
@@ -106,7 +126,7 @@ def encrypt_secret_settings(spark: SparkSession, tables_dir: str, key: bytes | N
         "key",
         "secret",
         secret.alias("encrypted"),
-        F.when(secret, F.base64(crypto.encrypt(F.col("value"), k))).otherwise(F.col("value")).alias("value"),
+        crypto.sealed(F.col("value"), secret, k).alias("value"),
         "last_seq",
     )
     target = store_dir or work_dir(spark, "settings_store_encrypted")
@@ -116,5 +136,23 @@ def encrypt_secret_settings(spark: SparkSession, tables_dir: str, key: bytes | N
         "key",
         "secret",
         F.col("encrypted").alias("stored_encrypted"),
-        F.when(F.col("encrypted"), crypto.decrypt(F.unbase64("value"), k)).otherwise(F.col("value")).alias("value"),
+        crypto.unsealed(F.col("value"), F.col("encrypted"), k).alias("value"),
+    )
+
+
+def build_setting_history(spark: SparkSession, tables_dir: str, key: bytes | None = None,
+                          history_dir: str | None = None) -> DataFrame:
+    """Write every period in which a setting held one value, and read it back in plain text.
+
+    The stored table holds the values of secret periods as ciphertext under the caller's
+    key. A table already at ``history_dir`` is kept under another name.
+    """
+    k = crypto.key_column(spark, key or crypto.new_key())
+    history = change_history(
+        inputs.table(spark, tables_dir, "settings_store"), inputs.table(spark, tables_dir, "setting_changes")
     )
+    secret = F.coalesce("secret", F.lit(False))
+    target = history_dir or work_dir(spark, "setting_history")
+    write_replace(history.withColumn("value", crypto.sealed(F.col("value"), secret, k)), target)
+    back = spark.read.schema(history.schema).parquet(target)
+    return back.withColumn("value", crypto.unsealed(F.col("value"), secret, k))
