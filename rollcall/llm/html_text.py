@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.labelled_pages import labelled_pages
 
+# A quote opens a value only right after the equals sign. What is still open at the end of the page ends there.
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -29,21 +31,34 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 
 def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
     """Text blocks in page order: text, names of the enclosing elements, share of link text."""
-    blocks, stack, parts, place, linked = [], [], [], 0, 0
+    blocks, parts, place, linked = [], [], 0, 0
+    stack: list[tuple[str, tuple[str, ...]]] = []
+    tags, open_names = Counter(), {}  # how many elements of each tag and of each name are open
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            names = tuple(dict.fromkeys(name for _, own in stack for name in own))
-            blocks.append((text, names, linked / len(text)))
+            blocks.append((text, tuple(open_names), linked / len(text)))
         parts.clear()
         linked = 0
 
+    def leave(tag: str) -> None:
+        """Close the innermost element of this tag and all elements in it."""
+        while tags[tag]:
+            inner, names = stack.pop()
+            tags[inner] -= 1
+            for name in names:
+                open_names[name] -= 1
+                if not open_names[name]:
+                    del open_names[name]
+            if inner == tag:
+                return
+
     for token in TOKENS.finditer(page):
         text = page[place : token.start()]
         parts.append(text)
-        linked += len(text) if any(tag == "a" for tag, _ in stack) else 0
+        linked += len(text) if tags["a"] else 0
         place, tag = token.end(), (token[3] or "").lower()
         if not tag:
             continue
@@ -51,16 +66,17 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             parts.append(" ")
         if tag not in INLINE:
             close()
-            if (tag == "p" or not token[2]) and any(t == "p" for t, _ in stack):
-                del stack[next(k for k, (t, _) in enumerate(stack) if t == "p") :]
+            if not token[2]:
+                leave("p")
         if token[2]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            leave(tag)
         elif tag not in VOID:
             words = re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(token[4])).lower()) if token[4] else []
-            stack.append((tag, (f"<{tag}>", *words)))
+            names = (f"<{tag}>", *words)
+            stack.append((tag, names))
+            tags[tag] += 1
+            for name in names:
+                open_names[name] = open_names.get(name, 0) + 1
     parts.append(page[place:])
     close()
     return blocks

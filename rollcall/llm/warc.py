@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import math
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +22,8 @@ from rollcall.session import work_dir
 MAGIC = b"\x1f\x8b\x08"
 SMALLEST_REVISIT = 1000  # shorter payloads are always written whole
 RANGE_BYTES = 16 * 1024 * 1024
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+MOST_TASKS = 20_000  # archives beyond this many ranges are read with several ranges a task
 _CHUNK = 256 * 1024
 RECORDS = (
     "record_id string, target_uri string, record_type string, refers_to string, "
@@ -32,7 +37,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path
 
 
-def _record(row: dict) -> bytes:
+def _record(row: dict, date: str) -> bytes:
     """One gzip member with a whole record. A revisit keeps the HTTP headers and no payload."""
     payload = row["payload"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -40,8 +45,10 @@ def _record(row: dict) -> bytes:
     fields = {
         "WARC-Type": "revisit" if row["refers_to"] else "response",
         "WARC-Record-ID": row["record_id"],
+        "WARC-Date": date,
         "WARC-Target-URI": row["url"] and re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", row["url"]),
         "WARC-Refers-To": row["refers_to"],
+        "WARC-Profile": SAME_PAYLOAD if row["refers_to"] else None,
         "WARC-Payload-Digest": f"sha1:{row['digest']}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -83,11 +90,11 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url: str = "url
         path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
         store, place = _open(path)
         store.create_dir(place.rsplit("/", 1)[0])
-        size = 0
+        size, date = 0, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         with store.open_output_stream(place, compression=None) as out:
             for batch in batches:
                 for at in range(len(batch)):
-                    size += out.write(_record(batch.slice(at, 1).to_pylist()[0]))
+                    size += out.write(_record(batch.slice(at, 1).to_pylist()[0], date))
         yield pa.RecordBatch.from_pydict({"path": [path], "size": [size]})
 
     return stored(ready.mapInArrow(write, "path string, size long"), "warc_list")
@@ -111,19 +118,35 @@ def _member(source, start: int) -> tuple[bytes, int] | None:
     return b"".join(parts), place - len(unpacker.unused_data)
 
 
+def _fields(lines: str) -> dict[str, str]:
+    """Header fields by lower-case name. White space around values is free, and a value may go on in the next line."""
+    pairs = (line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n"))
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
+
+def _digest(named: str | None) -> str | None:
+    """A digest field as hexadecimal text; SHA-1 is often written in base 32."""
+    value = (named or "").rpartition(":")[2]
+    return (base64.b32decode(value.upper()).hex() if re.fullmatch(r"[A-Za-z2-7]{32}", value) else value.lower()) or None
+
+
 def _parsed(content: bytes) -> dict:
     head, _, block = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
-    http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
-    length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+    fields = _fields(head.decode("utf-8", "replace").partition("\r\n")[2])
+    size = fields.get("content-length", "")
+    payload, http = block[: int(size)] if size.isdigit() else block, {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        lines, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(lines.decode("latin-1").partition("\r\n")[2])
+    revisit = fields.get("warc-type") == "revisit"
+    length = http.get("content-length", "")
     return {
-        "record_id": fields.get("WARC-Record-ID"),
-        "target_uri": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": fields.get("WARC-Refers-To"),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else hashlib.sha1(payload).hexdigest(),
-        "payload_bytes": int(length[1]) if revisit else len(payload),
+        "record_id": fields.get("warc-record-id"),
+        "target_uri": fields.get("warc-target-uri"),
+        "record_type": fields.get("warc-type"),
+        "refers_to": fields.get("warc-refers-to"),
+        "payload_digest": _digest(fields.get("warc-payload-digest")) if revisit else hashlib.sha1(payload).hexdigest(),
+        "payload_bytes": (int(length) if length.isdigit() else None) if revisit else len(payload),
         "payload": None if revisit else payload,
     }
 
@@ -152,6 +175,10 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     Archives are cut into byte ranges that are read independently, so one large archive
     keeps many tasks busy. A task looks for the gzip magic, takes a hit for a record only
     if it unpacks to a WARC header, and owns the records that start in its range.
+
+    Records of all types are returned, ``record_type`` names them. The payload of an HTTP
+    record is its body, that of others the whole block; a revisit has none, and its size and
+    digest are those it declares, NULL if it doesn't.
     """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
     ranges = archives.where("size > 0").select("path", "size", F.explode(starts).alias("start"))
@@ -171,4 +198,6 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=fields)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # Spark would merge a list this short into one partition if the number were left to it
+    tasks = min(MOST_TASKS, math.ceil((archives.agg(F.sum("size")).first()[0] or 0) / range_bytes))
+    return ranges.repartition(max(1, tasks)).mapInArrow(read, RECORDS)

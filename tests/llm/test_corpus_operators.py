@@ -1,6 +1,9 @@
 """Each operator against a plain statement of its result, on small invented rows with odd ones among them."""
 
+import gzip
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import mixing, near_vectors
 from rollcall.llm.components import connected_components
 from rollcall.llm.decontaminate import contained_items
-from rollcall.llm.html_text import extract_main_text
+from rollcall.llm.html_text import extract_main_text, page_blocks
 from rollcall.llm.language import identify_language, train_language_model
 from rollcall.llm.mixing import balanced_mix, mix_to_targets, rake, tempered_targets, with_topics
 from rollcall.llm.near_texts import NearTexts, _sharing_rare_shingles, near_text_groups
@@ -180,6 +183,56 @@ def test_archives_round_trip(spark):
     assert {r["record_id"]: bytes(r["payload"]) for r in rows if r["payload"]}["<urn:page:2>"].decode() == "é" * 600
 
 
+def test_ranges_are_read_by_several_tasks(spark):
+    pages = [(i, "u", f"{i} " + " ".join(words(i, 400))) for i in range(40)]
+    archives = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    found = read_archives(archives, range_bytes=8192)
+    assert archives.count() == 1 and found.count() == 40
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    """Made-up records as other tools write them: no space after colons, other types, a bare revisit."""
+    records = [
+        b"WARC/1.0\r\nWARC-Type:warcinfo\r\nContent-Type: application/warc-fields\r\nContent-Length:9\r\n\r\nsoftware:\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type: request\r\nContent-Type: application/http; msgtype=request\r\nContent-Length: 18\r\n\r\nGET / HTTP/1.1\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+    ]
+    path = f"{scratch_dir}/other.warc.gz"
+    with open(path, "wb") as out:
+        size = out.write(b"".join(gzip.compress(r) for r in records))
+    rows = read_archives(spark.createDataFrame([(path, size)], "path string, size long"), range_bytes=64).collect()
+    assert sorted((r["record_type"], r["payload_bytes"], bytes(r["payload"] or b"")) for r in rows if r["record_type"] != "revisit") == [
+        ("request", 0, b""), ("warcinfo", 9, b"software:")
+    ]
+    revisit = next(r for r in rows if r["record_type"] == "revisit")
+    assert (revisit["payload_digest"], revisit["payload_bytes"]) == ("da39a3ee5e6b4b0d3255bfef95601890afd80709", None)
+
+
+def test_written_records_have_all_mandatory_fields(spark):
+    pages = spark.createDataFrame([(i, "u", "z" * 2000) for i in (1, 2)], "page_id long, url string, html string")
+    paths = [r["path"] for r in write_archives(pages).collect()]
+    heads = [part.split(b"\r\n\r\n")[0] for p in paths for part in gzip.open(p.removeprefix("file:")).read().split(b"WARC/1.1\r\n")[1:]]
+    assert len(heads) == 2 and all(re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT[\d:]{8}Z\r\n", h) for h in heads)
+    assert [b"WARC-Profile: " in h for h in heads] == [b"WARC-Type: revisit" in h for h in heads]
+
+
+def test_tags_with_stray_quotes_leave_no_markup():
+    page = """<article><p data-x=it's>Hello there.<p title="a"b">Second 'one'.</p><p class='x>y'>Third.</p></article><a title="open>"""
+    assert [b[0] for b in page_blocks(page)] == ["Hello there.", "Second 'one'.", "Third."]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div class=a>x", "<p>x</b>", "<!", "<a title='"])
+def test_twice_the_page_takes_about_twice_the_time(part):
+    def seconds(count):
+        start = time.process_time()
+        page_blocks(part * count)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert min(seconds(60_000) for _ in range(3)) < 3 * min(seconds(30_000) for _ in range(3)) + 0.02
+
+
 def test_main_text(spark):
     page = (
         '<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>First\n line.<br>Same block.<p>Second.</article>'
