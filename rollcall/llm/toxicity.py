@@ -1,15 +1,16 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words become symbols (insult, threat, addressee, negation, reporting verb). Small
-transducers rewrite the symbols of a clause one after another, so that "you are an
-idiot", "he is no idiot" and "she called him an idiot" end as different matches. A
-document's score weighs its matches, not its words.
+Words become symbols (insult, threat, addressee, negation, reporting verb). Transducers for
+reported speech, negation and the target are composed into one, which reads a clause once
+and puts out its matches: "you are an idiot", "he is no idiot" and "she called him an idiot"
+end in different ones. Each match has a weight, and a document's score weighs its matches,
+not its words. What counts as an insult is learned from labels.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,14 +33,10 @@ WORDS = {
 }
 SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
 
-# Each transducer: what switches it on, for how many words, and what it then makes of a match.
-TRANSDUCERS = (
-    ("said", 12, {"insult": "reported", "threat": "reported"}),
-    ("not", 3, {"insult": "denied", "threat": "denied"}),
-    ("you", 5, {"insult": "aimed insult", "threat": "aimed threat"}),
-)
 # Weight of each kind of match before training.
-MATCHES = {"insult": 2.0, "aimed insult": 3.0, "threat": 0.5, "aimed threat": 2.0, "denied": 0.0, "reported": 0.0}
+MATCHES = {"insult": 2.0, "aimed insult": 3.0, "threat": 0.5, "aimed threat": 3.0, "denied": 0.0, "reported": 0.0}
+REPORTED_WORDS, DENIED_WORDS = 12, 3  # how far a reporting verb and a negation reach
+BEFORE, AFTER = 5, 3  # how far from its addressee an insult or threat may stand, on either side
 
 SAMPLE = {1: 3000, 0: 9000}  # labelled documents of each class to learn from, at most
 STEM_LETTERS = range(4, 9)
@@ -55,17 +52,85 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def _rewrite(symbols: list[str | None]) -> list[str | None]:
-    """Pass a clause through all transducers."""
-    for trigger, reach, outputs in TRANSDUCERS:
-        left = 0
-        for place, symbol in enumerate(symbols):
-            if symbol == trigger:
-                left = reach
-            elif left:
-                symbols[place] = outputs.get(symbol, symbol)
-                left -= 1
-    return symbols
+@dataclass(frozen=True)
+class Transducer:
+    """``step`` takes a state and a symbol to the next state and an output; ``end`` is what a state still owes."""
+
+    start: Hashable
+    step: Callable[[Hashable, str | None], tuple[Hashable, str | None]]
+    end: Callable[[Hashable], str | None] = lambda state: None
+
+
+def within(trigger: str, reach: int, output: str) -> Transducer:
+    """Turns insults and threats into ``output`` for ``reach`` words after the trigger."""
+
+    def step(left, symbol):
+        if symbol == trigger:
+            return reach, symbol
+        return max(0, left - 1), output if left and symbol in ("insult", "threat") else symbol
+
+    return Transducer(0, step)
+
+
+def aimed() -> Transducer:
+    """Marks insults and threats with an addressee nearby, before or after them.
+
+    The state is the number of words for which an addressee still counts, or the match that
+    waits for one and how long. A match that waits is put out first; a denied or reported one
+    in the same place then doesn't count.
+    """
+
+    def step(state, symbol):
+        left, waiting = state if isinstance(state, tuple) else (state, None)
+        if symbol == "you":
+            return BEFORE, waiting and f"aimed {waiting}"
+        if symbol in ("insult", "threat"):
+            return (left - 1, f"aimed {symbol}") if left and not waiting else ((AFTER, symbol), waiting)
+        output = symbol if symbol in MATCHES else None
+        if waiting and (left == 1 or output):
+            return 0, waiting
+        return ((left - 1, waiting) if waiting else max(0, left - 1)), output
+
+    return Transducer(0, step, lambda state: state[1] if isinstance(state, tuple) else None)
+
+
+def composed(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does with the output of ``first``."""
+
+    def step(states, symbol):
+        one, between = first.step(states[0], symbol)
+        other, output = second.step(states[1], between)
+        return (one, other), output
+
+    return Transducer((first.start, second.start), step, lambda states: second.end(states[1]))
+
+
+def compiled(machine: Transducer) -> tuple[list[dict], list[str | None]]:
+    """All reachable states, numbered: the arcs of each by symbol, and what each still owes."""
+    numbers, states, arcs = {machine.start: 0}, [machine.start], []
+    for state in states:
+        arcs.append({})
+        for symbol in (*WORDS, None):
+            after, output = machine.step(state, symbol)
+            if after not in numbers:
+                numbers[after] = len(states)
+                states.append(after)
+            arcs[-1][symbol] = numbers[after], output
+    return arcs, [machine.end(state) for state in states]
+
+
+GRAMMAR = compiled(composed(composed(within("said", REPORTED_WORDS, "reported"), within("not", DENIED_WORDS, "denied")), aimed()))
+
+
+def clause_matches(symbols: list[str | None], grammar=None) -> Counter:
+    """The matches of a clause, by kind."""
+    arcs, owed = grammar or GRAMMAR
+    state, found = 0, Counter()
+    for symbol in symbols:
+        state, output = arcs[state][symbol]
+        found[output] += 1
+    found[owed[state]] += 1
+    return found
 
 
 def _symbol(word: str, stems: frozenset[str]) -> str | None:
@@ -90,7 +155,7 @@ def _matches(texts: pa.Array, stems: frozenset[str]) -> np.ndarray:
     for clause in np.unique(np.searchsorted(breaks, np.flatnonzero(hit[codes]), side="right")):
         start, stop = breaks[clause - 1], breaks[clause]
         text = np.searchsorted(offsets, start, side="right") - 1
-        counts = Counter(_rewrite(symbols[codes[start:stop]].tolist()))
+        counts = clause_matches(symbols[codes[start:stop]].tolist())
         found[text] += [counts[kind] for kind in MATCHES]
     return np.log1p(found)
 
@@ -124,16 +189,29 @@ def _learn_stems(sample: DataFrame) -> frozenset[str]:
     return frozenset(row["stem"] for row in rows)
 
 
+def _bounded(weights: np.ndarray) -> np.ndarray:
+    """Keep the meaning of the grammar, whatever the labels hold.
+
+    One aimed insult or threat makes a text toxic and weighs no less than an isolated one;
+    what is denied or reported never does.
+    """
+    constant, insult, aimed_insult, threat, aimed_threat, denied, reported = weights
+    constant, insult, threat = min(constant, -1.0), max(insult, 0.0), max(threat, 0.0)
+    enough = (1.0 - constant) / np.log(2)
+    aimed_insult, aimed_threat = max(aimed_insult, insult, enough), max(aimed_threat, threat, enough)
+    return np.array([constant, insult, aimed_insult, threat, aimed_threat, min(denied, 0.0), min(reported, 0.0)])
+
+
 def _fit(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps, held near the weights known before training."""
+    """Logistic regression by Newton steps within bounds, held near the weights known before training."""
     prior = np.array([-2.0, *MATCHES.values()])
-    weights = prior.copy()
+    weights = _bounded(prior)
     inputs = np.column_stack([np.ones(len(features)), features])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-inputs @ weights))
         slope = inputs.T @ (toxic - chance) - 0.1 * (weights - prior)
         bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(weights))
-        weights = weights + np.clip(np.linalg.solve(bend, slope), -2, 2)
+        weights = _bounded(weights + np.clip(np.linalg.solve(bend, slope), -2, 2))
     return weights
 
 

@@ -6,10 +6,11 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm import mixing, near_vectors
+from rollcall.llm import mixing, near_vectors, toxicity
 from rollcall.llm.components import connected_components
 from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.html_text import extract_main_text, page_blocks
@@ -71,6 +72,32 @@ def test_rare_shingle_filter_loses_no_link(spark):
     assert 50 < len(alike) < 3000 and alike <= found
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_text_groups_equal_a_comparison_of_all_pairs(spark, percent):
+    """Chains of edited copies around the threshold, very different lengths, repeats and odd rows."""
+    draw, rows = random.Random(percent), [(900, None), (901, " "), (902, "a b"), (903, "A  b"), (904, "a")]
+    for family in range(12):
+        text = words(100 * family, draw.choice([5, 40, 400]))
+        for copy in range(12):
+            rows.append((50 * family + copy, " ".join(text)))
+            text = list(text)
+            for _ in range(draw.choice([0, 1, len(text) // 60])):
+                text[draw.randrange(len(text))] = f"w{draw.random()}"
+    sets = {}
+    for i, text in rows:
+        own = (text or "").lower().split()
+        sets[i] = {tuple(own[k : k + 3]) for k in range(max(1, len(own) - 2))} if own else set()
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_text_groups(table, NearTexts(3, percent)).collect()}
+    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+
+
 def test_without_repeats(documents, texts):
     rows = {r["doc_id"]: r for r in without_repeats(documents).collect()}
     assert rows[2]["n_removed"] == 200 and rows[2]["text"] == ""
@@ -104,6 +131,33 @@ def test_toxicity_weighs_clauses(spark):
     assert score[1] > 0.5 > score[2] and score[3] == score[4] < 0.5
 
 
+def test_grammar_decides_after_training(spark, monkeypatch):
+    """Invented labels that only say which words are insults; "flarn" is one that the grammar doesn't know."""
+    rows = [(i, " ".join(words(i, 30) + (["flarn", "idiot"] if i % 4 == 0 else ["not", "you"]))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    model = train_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+
+    def score(text):
+        found = toxicity._matches(pa.array([text]), model.stems)[0]
+        return 1 / (1 + np.exp(-model.weights[0] - found @ model.weights[1:]))
+
+    assert all(score(t) > 0.5 for t in ("You are an idiot.", "I will kill you.", "What a flarn.", "Flarn, you there!"))
+    mild = ("He is not an idiot.", "She said he was a flarn.", "He will not kill you.", "They kill time.")
+    assert all(score(t) < 0.5 for t in mild)
+    assert score("You are a flarn.") >= score("What a flarn.")
+    # without the transducers every insult is the same
+    monkeypatch.setattr(toxicity, "GRAMMAR", toxicity.compiled(toxicity.Transducer(0, lambda state, symbol: (0, symbol))))
+    assert score(mild[0]) > 0.5 and score(mild[1]) > 0.5 and score("I will kill you.") < 0.5
+
+
+def test_composed_transducers_mark_both_sides():
+    found = lambda text: {k: n for k, n in toxicity.clause_matches([toxicity.SYMBOLS.get(w) for w in text.split()]).items() if k}
+    assert found("you a idiot b scum") == {"aimed insult": 2}
+    assert found("idiot a b you scum") == {"aimed insult": 2}
+    assert found("idiot a b c you") == {"insult": 1} and found("idiot scum") == {"insult": 2}
+    assert found("not a idiot b scum") == {"denied": 1, "insult": 1} and found("said not idiot you") == {"reported": 1}
+
+
 def test_shuffle_is_a_permutation(documents):
     for total in (1, 2, 7, 1000):
         assert sorted(shuffled_positions(np.arange(total), total, 1)) == list(range(total))
