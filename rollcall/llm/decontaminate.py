@@ -14,10 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.key_filter import key_bits, may_hold
+from rollcall.llm.storage import stored
 from rollcall.llm.words import long_lists, mix, phrase_hashes, slices, starts_inside, word_hashes
 
 SHINGLE_WORDS = 5
@@ -93,6 +94,25 @@ def _with_similar_window(shingles: np.ndarray, ends: np.ndarray, widths: list[in
     return found
 
 
+def _candidates(found: DataFrame, tests: DataFrame, contained: float) -> DataFrame:
+    """Distinct pairs of a document and an item that share one of the item's rarest shingles.
+
+    A document that holds the share ``contained`` of an item can lack only the rest of its
+    shingles, so it has at least one of any choice of one more than that. The choice falls on
+    those in the fewest documents: a phrase common to many items and documents pairs none of them.
+    """
+    held = found.select("doc_id", "doc_key", F.explode("shingles").alias("shingle"))
+    often = held.groupBy("shingle").agg(F.count("*").alias("often"))
+    rank = F.row_number().over(Window.partitionBy("item_key").orderBy("often", "shingle"))
+    rare = (
+        tests.select("item_key", "n_shingles", F.explode("shingles").alias("shingle"))
+        .join(often, "shingle", "left")
+        .withColumn("rank", rank)  # shingles of no document come first
+        .where(F.col("rank") <= F.col("n_shingles") - F.ceil(contained * F.col("n_shingles") - 1e-9) + 1)
+    )
+    return held.join(rare.select("shingle", "item_key"), "shingle").select("doc_id", "doc_key", "item_key").distinct()
+
+
 def contained_items(
     documents: DataFrame,
     items: DataFrame,
@@ -151,13 +171,15 @@ def contained_items(
     ).mapInArrow(
         hits, f"doc_id {documents.schema[doc_id].dataType.simpleString()}, doc_key long, shingles array<long>"
     )
+    found = stored(found, "possible_leaks").dropDuplicates(["doc_id", "doc_key"])
+    tests = stored(tests, "tests")
+    shared = F.size(F.array_intersect("shingles", "_item_shingles"))
     return (
-        found.select("doc_id", "doc_key", F.explode("shingles").alias("shingle"))
-        .distinct()
-        .join(wanted, "shingle")
-        .groupBy("doc_id", "doc_key", "item_id", "item_key", "n_shingles")
-        .count()
-        .groupBy(F.col("doc_id").alias(doc_id), F.col("item_id").alias(item_id))
-        .agg(F.max(F.col("count") / F.col("n_shingles")).alias("containment"))
+        _candidates(found, tests, contained)
+        .join(found, ["doc_id", "doc_key"])
+        .join(tests.select("item_key", "item_id", "n_shingles", F.col("shingles").alias("_item_shingles")), "item_key")
+        .withColumn("containment", shared / F.col("n_shingles"))
         .where(F.col("containment") >= contained)
+        .groupBy(F.col("doc_id").alias(doc_id), F.col("item_id").alias(item_id))
+        .agg(F.max("containment").alias("containment"))
     )

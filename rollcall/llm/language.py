@@ -28,6 +28,11 @@ class LanguageModel:
     languages: list[str]
     log_share: np.ndarray
 
+    @property
+    def expected(self) -> np.ndarray:
+        """Mean log-probability of the n-grams of each language's own texts."""
+        return (np.exp(self.log_share, dtype=float) * self.log_share).sum(axis=1)
+
 
 @cache
 def _letters() -> np.ndarray:
@@ -100,15 +105,19 @@ def train_language_model(documents: DataFrame, text_column: str = "text", lang_c
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the share of the likelihood that the language has.
+    """Add ``lang_pred``, ``score``, the share of the likelihood that the language has, and ``fit``.
 
-    Texts that are null or have no letter are ``und`` with score 0, as is every text if
-    the model has learned no language. Existing columns of these names are replaced.
+    ``score`` only compares the known languages. ``fit`` tells whether the text is in one of them at
+    all: by how much the mean log-probability of its n-grams exceeds that of the language's own texts,
+    which is far below 0 for foreign text. Texts that are null or have no letter are ``und`` with score
+    and fit 0, as is every text if the model has learned no language. Existing columns of these
+    names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
+        expected = np.append(known.expected, 0.0)
         for batch in batches:
             for part in slices(batch, text_column, _SLICE_BYTES):
                 owners, buckets, letters = _grams(part.column(text_column).to_pylist())
@@ -118,13 +127,15 @@ def identify_language(documents: DataFrame, model: LanguageModel, text_column: s
                         fit[row] += np.bincount(owner, log_share[bucket], minlength=len(part))
                 best = fit.argmax(axis=0)
                 score = 1 / np.exp(fit - fit.max(axis=0)).sum(axis=0)
+                count = np.maximum(1, sum(np.bincount(owner, minlength=len(part)) for owner in owners))
                 sure = (letters > 0) & bool(known.languages)
                 names = np.array([*known.languages, UNKNOWN], dtype=object)
                 columns = {name: part.column(name) for name in part.schema.names}
                 columns["lang_pred"] = pa.array(names[np.where(sure, best, -1)], pa.string())
                 columns["score"] = pa.array(np.where(sure, score, 0.0))
+                columns["fit"] = pa.array(np.where(sure, fit.max(axis=0) / count - expected[best], 0.0))
                 yield pa.RecordBatch.from_pydict(columns)
 
-    kept = documents.drop("lang_pred", "score")
-    schema = kept.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
+    kept = documents.drop("lang_pred", "score", "fit")
+    schema = kept.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0), "fit": F.lit(0.0)}).schema
     return kept.mapInArrow(run, schema)

@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from training."""
     documents = _table(spark, tables_dir, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
     model = train_language_model(documents.where("not held_out"))
-    return identify_language(documents.select("doc_id", "held_out", "text"), model).drop("text")
+    return identify_language(documents.select("doc_id", "held_out", "text"), model).drop("text", "fit")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

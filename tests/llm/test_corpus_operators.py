@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm import mixing, near_vectors, toxicity
+from rollcall.llm import decontaminate, mixing, near_vectors, toxicity
 from rollcall.llm.components import connected_components
 from rollcall.llm.decontaminate import contained_items
 from rollcall.llm.html_text import extract_main_text, page_blocks
@@ -113,6 +113,42 @@ def test_contained_items(spark, documents, texts):
     assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found) == [(5, 1, 1.0), (5, 5, 1.0)]
 
 
+def test_contained_items_equal_a_comparison_of_all_pairs(spark):
+    """Whole, cut and mixed items in long texts, and one phrase that most items and documents share."""
+    draw, phrase = random.Random(12), words(999, 7)
+    items = {i: words(i, draw.choice([5, 9, 30, 90])) + (phrase if i % 3 else []) for i in range(60)}
+    texts = {}
+    for i in range(150):
+        item = items[draw.randrange(60)]
+        cut = item[: len(item) * draw.choice([5, 7, 8, 9, 10]) // 10]
+        texts[i] = words(1000 + i, draw.choice([0, 50, 900])) + cut + words(5000 + i, 40) + phrase
+    grams = lambda text: {tuple(text[k : k + 5]) for k in range(len(text) - 4)}
+    held = {i: grams(t) for i, t in texts.items()}
+    shares = {(d, i): len(grams(item) & held[d]) / len(grams(item)) for i, item in items.items() for d in texts}
+    want = {pair: share for pair, share in shares.items() if share >= 0.8}
+    documents = spark.createDataFrame([(i, " ".join(t), "x") for i, t in texts.items()], "doc_id long, text string, item_id string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["containment"] for r in contained_items(documents, tests).collect()}
+    assert got == want and 50 < len(want) < 200
+    assert contained_items(documents.limit(0), tests).isEmpty() and contained_items(documents, tests.limit(0)).isEmpty()
+
+
+def test_a_phrase_of_many_items_and_documents_pairs_none(spark):
+    shared = list(range(10))
+    found = spark.createDataFrame([(d, d, [*shared, 1000 + d]) for d in range(300)], "doc_id long, doc_key long, shingles array<long>")
+    tests = spark.createDataFrame([(i, 30, [*shared, *range(5000 + 20 * i, 5020 + 20 * i)]) for i in range(100)], "item_key long, n_shingles long, shingles array<long>")
+    assert decontaminate._candidates(found, tests, 0.8).isEmpty()
+
+
+def test_foreign_text_fits_no_known_language(spark):
+    sentences = [("the cat and the dog sat on the mat ", "en"), ("der hund und die katze auf der matte ", "de")]
+    known = [(i, t * 2000, lang, "s") for i, (t, lang) in enumerate(sentences * 4)]
+    model = train_language_model(spark.createDataFrame(known, DOCUMENTS))
+    tests = [(1, "the dog and the cat", None, None), (2, "人人生而自由,在尊严和权利上一律平等", None, None), (3, None, None, None)]
+    fit = {r["doc_id"]: r["fit"] for r in identify_language(spark.createDataFrame(tests, DOCUMENTS), model).collect()}
+    assert fit[1] > -1 > -3.5 > fit[2] and fit[3] == 0
+
+
 def test_language(spark):
     rows = [(i, t, lang, "s") for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("der hund und die katze", "de"), ("x", None)] * 3)]
     model = train_language_model(spark.createDataFrame(rows, DOCUMENTS))
