@@ -17,6 +17,8 @@ from rollcall.llm.sharding import shard_rows
 from rollcall.llm.storage import stored
 
 SHARDS = 40
+# Texts in a language that the model knows lie within 3 nats an n-gram of its other texts.
+LEAST_FIT = -3.5
 
 
 def _without(documents: DataFrame, removed: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def _without(documents: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove documents without a letter, and those that fit no language better than all others.
+    """Remove documents without a letter, and those in none of the languages that documents name.
 
     If no document names its language, there is nothing to judge by and all stay.
     """
@@ -32,7 +34,7 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, tables_dir:
     if not model.languages:
         return documents
     named = identify_language(documents, model)
-    return named.where((named.lang_pred != UNKNOWN) & (named.score >= 0.5)).select(documents.columns)
+    return named.where((named.lang_pred != UNKNOWN) & (named.fit >= LEAST_FIT)).select(documents.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
