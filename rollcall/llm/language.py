@@ -16,7 +16,7 @@ from rollcall.llm.words import slices
 LONGEST = 3  # characters in an n-gram
 BUCKET_BITS = 16
 UNKNOWN = "und"
-_SLICE_BYTES = 1 << 20  # each character takes part in three n-grams of several words of memory
+_SLICE_BYTES = 1 << 18  # each character takes part in three n-grams of several words of memory
 _SPACE = 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

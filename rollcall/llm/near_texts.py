@@ -36,7 +36,7 @@ class NearTexts:
     shingle_words: int = 5
     percent: int = 80
     rows: int = 3
-    missed: float = 0.001
+    missed: float = 0.002
 
     @property
     def collection(self) -> int:
@@ -47,6 +47,7 @@ class NearTexts:
 # The shingles of a text are counted in this many bins. Two texts have at most the sum of
 # the lesser counts in common, which rules out most pairs without their shingles.
 BINS = 128
+_SLICE_BYTES = 1 << 20
 # Up to this many ids (8 MB) are sent to all tasks to pick rows; more are joined by shuffle.
 BROADCAST_IDS = 1 << 20
 
@@ -63,7 +64,7 @@ def _signatures(rule: NearTexts):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 sets, ends = shingle_sets(*word_hashes(pc.ascii_lower(part.column("text"))), rule.shingle_words)
                 sizes = np.diff(ends)
                 filled = sizes > 0
@@ -94,7 +95,7 @@ def _signatures(rule: NearTexts):
 def _sets(rule: NearTexts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 sets, ends = shingle_sets(*word_hashes(pc.ascii_lower(part.column("text"))), rule.shingle_words)
                 owner = np.repeat(np.arange(part.num_rows), np.diff(ends))
                 places = owner * BINS + (sets % np.uint64(BINS)).astype(np.int64)
@@ -199,8 +200,8 @@ def near_text_groups(
     Texts with equal shingle sets are one class from the start, so any number of copies
     costs one comparison. Within a key, every class is compared with the smallest one.
     Where that leaves several groups, classes meet one other class of each key at a time
-    until this finds no more links. Those still apart are then compared with every class
-    that shares one of their rarest shingles, which misses no link among them. No bucket
+    for as long as this finds many more links. Those still apart are then compared with every
+    class that shares one of their rarest shingles, which misses no link among them. No bucket
     is capped and none is gathered in one task.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -234,8 +235,8 @@ def near_text_groups(
     links = stored(_confirmed(pairs, sets, rule.percent), "links")
     groups = connected_components(links, "id", "other")
 
-    turn, more = 0, links
-    while not more.isEmpty():
+    turn, more, found = 0, links, links.count()
+    while 100 * more.count() > found:
         apart, turn = _apart(members, groups), turn + 1
         leaders = apart.groupBy("key").agg(
             F.min_by(F.struct(F.col("id").alias("other"), F.col("component").alias("with")), F.xxhash64("id", "key", F.lit(turn))).alias("leader")
