@@ -246,21 +246,35 @@ def test_near_vectors_joins_tight_sets(spark):
     assert {(r["n_links"], r["component_id"]) for r in got.collect()} == {(23, 0)}
 
 
-def test_near_vectors_finds_pairs_beside_a_large_group(spark, monkeypatch):
-    """Small leaves make trees as deep as those of a large table."""
-    monkeypatch.setattr(near_vectors, "LEAF", 4)
+@pytest.fixture(scope="module")
+def pairs_and_a_group(spark):
+    """300 linked pairs in random directions, then a group of 500 vectors that are all linked."""
     draw = np.random.default_rng(4)
     units = np.linalg.qr(draw.normal(size=(300, 64, 2)))[0]
     pairs = np.stack([units[:, :, 0], 0.981 * units[:, :, 0] + (1 - 0.981**2) ** 0.5 * units[:, :, 1]], axis=1)
     group = np.eye(64)[0] + draw.normal(size=(500, 64)) * 0.005
     rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([pairs.reshape(-1, 64), group]))]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vector_groups(table, 0.98).collect()}
-    assert got == {i: (1, i - i % 2) if i < 600 else (499, 600) for i in range(1100)}
-    monkeypatch.setattr(near_vectors, "MISSED", 0.9)
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+
+
+def test_near_vectors_need_their_refinement(pairs_and_a_group, monkeypatch):
+    """Small leaves make trees as deep as those of a large table, which part many linked pairs."""
+    monkeypatch.setattr(near_vectors, "LEAF", 16)
     monkeypatch.setattr(near_vectors, "MOST_ROUNDS", 1)
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vector_groups(pairs_and_a_group, 0.98).collect()}
+    assert got == {i: (1, i - i % 2) if i < 600 else (499, 600) for i in range(1100)}
+    monkeypatch.setattr(near_vectors, "_settled", lambda pairs, *_: pairs)
     with pytest.raises(RuntimeError):
-        near_vector_groups(table, 0.98)
+        near_vector_groups(pairs_and_a_group, 0.98)
+
+
+def test_link_recall_is_not_hidden_by_a_large_group(spark, pairs_and_a_group):
+    """All links of the large group are found, and those of every third pair."""
+    vectors = pairs_and_a_group.selectExpr("vec_id id", "embedding vector", "label", "size(embedding) width")
+    groups = [(i, 600) for i in range(600, 1100)] + [(i, i - i % 2) for i in range(600) if i // 2 % 3 == 0]
+    near_all = near_vectors.link_recall(spark.createDataFrame(groups, "node long, component long"), vectors, 0.98)
+    assert 0.25 < near_all < 0.42
+    assert near_vectors.link_recall(spark.createDataFrame([], "node long, component long"), vectors.where("id > 599 or id % 2 = 0"), 0.98) == 0
 
 
 def test_archives_round_trip(spark):
