@@ -15,7 +15,9 @@ namespace. Entities are decoded by the parser.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
+from datetime import date
 from xml.parsers import expat
 
 from pyspark.sql import DataFrame
@@ -253,3 +255,46 @@ def record_fields(docs: DataFrame, names: list[str], mark_malformed: bool = Fals
 
     ddl = ", ".join(["doc_id bigint", "record int", *(f"`{name}` string" for name in names)])
     return _per_document(docs, emit, ddl, schema)
+
+
+def _calendar_date(text):
+    """The date that ``text`` names as YYYY-MM-DD, else None."""
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def dated_contacts(docs: DataFrame, columns: list[str], mark_malformed: bool = False, root_tag: str = "directory",
+                   date_attr: str = "exported", tag: str = "contact", id_attr: str = "id") -> DataFrame:
+    """Contacts of the exports that carry a date: doc_id, position, exported, contact_id and ``columns``.
+
+    Only documents whose root is ``root_tag`` with a calendar date in ``date_attr`` count,
+    and only contacts whose own ``id_attr`` is more than white space. The columns are the
+    flattened, stripped values, NULL when absent. ``mark_malformed`` as in ``contact_maps``.
+    """
+    pa = _pa()
+    named = [("contact_id", "string"), *((c, "string") for c in columns)]
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("position", pa.int32()), ("exported", pa.date32()), *((n, pa.string()) for n, _ in named)]
+    )
+
+    def emit(doc_id, root):
+        if root is None:
+            if mark_malformed:
+                yield (doc_id, *(None for _ in range(len(named) + 2)))
+            return
+        exported = _calendar_date(root.get(date_attr)) if root.tag == root_tag else None
+        if exported is None:
+            return
+        for position, element in enumerate(root.iter(tag), start=1):
+            own_id = (element.get(id_attr) or "").strip()
+            if own_id:
+                found = flatten_into(element, {})
+                values = (found[c].strip() if c in found else None for c in columns)
+                yield (doc_id, position, exported, own_id, *values)
+
+    ddl = ", ".join(["doc_id bigint", "position int", "exported date", *(f"`{n}` {t}" for n, t in named)])
+    return _per_document(docs, emit, ddl, schema)

@@ -67,3 +67,14 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` to a fresh folder of ``work_dir`` and return it as read from there.
+
+    This cuts the lineage: what follows neither repeats the work nor depends on the
+    executors that did it.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
