@@ -1,18 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from rollcall.session import stored
 
-from pyspark.sql import DataFrame
-
-from rollcall.session import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and return it as read from there.
-
-    This cuts the lineage: what follows neither repeats the work nor depends on the
-    executors that did it.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
