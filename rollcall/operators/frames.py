@@ -46,6 +46,36 @@ def with_line_numbers(df: DataFrame, order_by, name: str = "linenumber") -> Data
     )
 
 
+# Rows that one task makes of copied rows, and copies of one row made in one piece.
+ROWS_PER_TASK = 2_000_000
+COPIES_PER_PIECE = 10_000
+
+
+def counted(df: DataFrame, copies: str) -> DataFrame:
+    """``df`` with the column ``copies``, how often each row counts: 1 where it has none yet."""
+    return df if copies in df.columns else df.withColumn(copies, F.lit(1).cast("bigint"))
+
+
+def repeat_rows(df: DataFrame, copies: str, index: str | None = None) -> DataFrame:
+    """Each row as often as its column ``copies`` says, without that column.
+
+    A few small rows can stand for very many copies, and the size of the rows does not show
+    it. So the rows are stored, their copies are summed, and pieces of at most
+    COPIES_PER_PIECE copies are dealt to as many tasks as the copies need. ``index`` names a
+    column for the zero-based number of each copy.
+    """
+    kept = cut_lineage(df.where(F.col(copies) > 0))
+    total = kept.agg(F.sum(copies)).first()[0] or 0
+    tasks = -(-total // ROWS_PER_TASK)
+    first, last, number = F.lit(0).cast("bigint"), F.col(copies) - 1, index or "_copy"
+    if tasks > 1:
+        step = F.lit(COPIES_PER_PIECE).cast("bigint")
+        kept = kept.withColumn("_first", F.explode(F.sequence(first, last, step))).repartition(tasks)
+        first, last = F.col("_first"), F.least(last, F.col("_first") + step - 1)
+    made = kept.withColumn(number, F.explode(F.sequence(first, last)))
+    return made.drop(copies, "_first", "_copy")
+
+
 def exclude_rows(df: DataFrame, rejects: DataFrame, key) -> DataFrame:
     """Rows of ``df`` whose identity ``key`` does not occur in ``rejects``.
 

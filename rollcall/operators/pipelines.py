@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.operators import reconcile as rc
 from rollcall.operators.contacts import stage_contacts
+from rollcall.operators.frames import counted
 from rollcall.session import cut_lineage
 
 
@@ -25,17 +26,18 @@ def sync_distro(distro: DataFrame, contacts: DataFrame, employees: DataFrame, st
     return out.select(*rc.roster_columns(out))
 
 
-def sync_team(team: DataFrame, contacts: DataFrame, strict: bool = False,
-              has_contacts: bool | None = None, skew_share: float | None = None) -> DataFrame:
+def sync_team(team: DataFrame, contacts: DataFrame, strict: bool = False, has_contacts: bool | None = None,
+              skew_share: float | None = None, copies: str | None = None) -> DataFrame:
     """Insert new list-1 contacts with initials, then soft-delete absent members.
 
     With no contacts at all the roster is returned unchanged; with contacts of list
     0 only, every in-scope active member is absent. ``strict`` inserts a newcomer
-    once however many rows share its initials.
+    once however many rows share its initials. With ``copies``, a newcomer's copies stay one
+    row and the column of that name says how many there are (``frames.repeat_rows`` makes them).
     """
     if not (has_contacts if has_contacts is not None else not contacts.isEmpty()):
-        return team
-    out = rc.reconcile_team(team, contacts, strict, skew_share=skew_share)
+        return counted(team, copies) if copies else team
+    out = rc.reconcile_team(team, contacts, strict, skew_share=skew_share, copies=copies)
     return out.select(*rc.roster_columns(out))
 
 

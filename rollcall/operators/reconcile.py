@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import full_name, initials, initials2, lookup_name, match_key
+from rollcall.operators.frames import counted, repeat_rows
 from rollcall.operators.matching import anti_any, find_hot_keys, in_key_set, lookup_join, text_rule, union_keys
 
 # Teams whose members are soft-deleted when they leave list 1.
@@ -295,38 +296,44 @@ def new_team_contacts(team: DataFrame, contacts: DataFrame, cs: bool = False,
     return anti_any(people, team, team_rules(cs, hot_emails(people, skew_share, cs)))
 
 
-def initials_taken(team: DataFrame, cs: bool = False) -> DataFrame:
-    """Existing rows per initials key (rows with any id, NULL ids included)."""
+def initials_taken(team: DataFrame, cs: bool = False, copies: str | None = None) -> DataFrame:
+    """Existing rows per initials key (rows with any id, NULL ids included).
+
+    ``copies`` names a column that says how often each row counts.
+    """
     return (
         team.where(F.col("initials").isNotNull())
         .groupBy(_k("initials", cs).alias("_ini_key"))
-        .agg(F.count(F.lit(1)).alias("_ini_rows"))
+        .agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("_ini_rows"))
     )
 
 
-def with_collisions(team: DataFrame, people: DataFrame, cs: bool = False) -> DataFrame:
-    """Add ``initials2`` and ``colliding_rows``: team rows whose initials equal it."""
+def with_collisions(team: DataFrame, people: DataFrame, cs: bool = False, copies: str | None = None) -> DataFrame:
+    """Add ``initials2`` and ``colliding_rows``: team rows whose initials equal it.
+
+    ``copies`` as in ``initials_taken``.
+    """
     keyed = people.withColumn("initials2", initials2("first_name", "last_name"))
-    joined = lookup_join(keyed, [_k(F.col("initials2"), cs)], initials_taken(team, cs), ["_ini_key"])
+    joined = lookup_join(keyed, [_k(F.col("initials2"), cs)], initials_taken(team, cs, copies), ["_ini_key"])
     return joined.withColumn("colliding_rows", F.coalesce(F.col("_ini_rows"), F.lit(0))).drop(
         "_ini_key", "_ini_rows"
     )
 
 
 def team_inserts(team: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False,
-                 skew_share: float | None = None) -> DataFrame:
+                 skew_share: float | None = None, copies: str | None = None) -> DataFrame:
     """Rows to insert for new list-1 contacts.
 
     Initials are two letters, or first letter plus two of the last name when some
     existing row has the two-letter form. By default a contact is inserted once per
     such colliding row, as the job's join on initials does; strict inserts it once.
+    These copies can be far more than all rows read. With ``copies``, a contact stays one
+    row and the column of that name says how often it is inserted; ``team`` then has this
+    column too.
     """
-    people = with_collisions(team, new_team_contacts(team, contacts, cs, skew_share), cs)
-    if not strict:
-        people = people.withColumn(
-            "_copy", F.explode(F.array_repeat(F.lit(1), F.greatest(F.col("colliding_rows"), F.lit(1)).cast("int")))
-        )
-    return people.select(
+    people = with_collisions(team, new_team_contacts(team, contacts, cs, skew_share), cs, copies)
+    times = F.lit(1) if strict else F.greatest(F.col("colliding_rows"), F.lit(1))
+    new_rows = people.select(
         F.lit(None).cast("bigint").alias("cat_id"),
         F.lit(NEW_TEAM).alias("team"),
         F.lit(NEW_POSITION).alias("position"),
@@ -335,7 +342,11 @@ def team_inserts(team: DataFrame, contacts: DataFrame, strict: bool = False, cs:
         F.lit(ACTIVE_STATUS).alias("status"),
         "phone",
         "email",
+        times.cast("bigint").alias(copies or "_copies"),
     )
+    if copies:
+        return new_rows
+    return new_rows.drop("_copies") if strict else repeat_rows(new_rows, "_copies")
 
 
 def insert_with_initials(team: DataFrame, contacts: DataFrame, strict: bool = False, cs: bool = False) -> DataFrame:
@@ -377,14 +388,18 @@ def deactivate_in_scope(team: DataFrame, contacts: DataFrame, scope=TEAM_SCOPE,
 
 
 def reconcile_team(team: DataFrame, contacts: DataFrame, strict: bool = False, scope=TEAM_SCOPE,
-                   cs: bool = False, skew_share: float | None = None) -> DataFrame:
+                   cs: bool = False, skew_share: float | None = None, copies: str | None = None) -> DataFrame:
     """Insert new list-1 contacts, then soft-delete absent in-scope members.
 
     Returns the new roster plus ``_inserted`` and ``_old_status``. Inserted rows are
     never deactivated: each one's full name is F(first, last) of a list-1 contact of
     the batch, so T2 always finds that contact; the presence join therefore runs over
     the stored rows only, not over the (possibly fanned-out) inserts.
+
+    With ``copies``, the inserts are not fanned out: the column of that name says how often
+    each row of the new roster occurs (and each row of ``team``, if it has the column).
     """
+    team = counted(team, copies) if copies else team
     flagged = team_presence(team, contacts, cs, "_present", skew_share)
     kept = flagged.withColumns(
         {
@@ -393,7 +408,7 @@ def reconcile_team(team: DataFrame, contacts: DataFrame, strict: bool = False, s
             "status": deactivate_status(F.col("_present"), scope, cs),
         }
     ).drop("_present")
-    new_rows = team_inserts(team, contacts, strict, cs, skew_share).withColumns(
+    new_rows = team_inserts(team, contacts, strict, cs, skew_share, copies).withColumns(
         {"_inserted": F.lit(True), "_old_status": F.lit(None).cast("string")}
     )
     return kept.unionByName(new_rows, allowMissingColumns=True)
