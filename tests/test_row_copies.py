@@ -56,3 +56,8 @@ def files_with_inserts(spark, folder) -> int:
 def test_changes_make_copies_in_many_tasks(spark, tables, small_tasks):
     made = made_in(sync.team_changes(spark, tables).where("change = 'insert'"))
     assert sum(made) == ROWS * NEWCOMERS and max(made) <= ROWS
+
+
+def test_team_snapshot_is_written_by_many_tasks(spark, tables, scratch_dir, small_tasks):
+    sync.sync_team(spark, tables, output_dir=f"{scratch_dir}/out")
+    assert files_with_inserts(spark, f"{scratch_dir}/out/team_roster/version=*") > 1
