@@ -61,3 +61,9 @@ def test_changes_make_copies_in_many_tasks(spark, tables, small_tasks):
 def test_team_snapshot_is_written_by_many_tasks(spark, tables, scratch_dir, small_tasks):
     sync.sync_team(spark, tables, output_dir=f"{scratch_dir}/out")
     assert files_with_inserts(spark, f"{scratch_dir}/out/team_roster/version=*") > 1
+
+
+def test_published_rosters_are_written_by_many_tasks(spark, tables, scratch_dir, small_tasks):
+    sizes = sync.sync_rosters(spark, tables, output_dir=f"{scratch_dir}/out").first()
+    assert sizes["team_rows"] == ROWS * (NEWCOMERS + 1)
+    assert files_with_inserts(spark, f"{scratch_dir}/out/team_roster/version=*") > 1
