@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import frames
-from rollcall.plans import sync
+from rollcall.plans import streams, sync
 from rollcall.sources import schemas
 
 ROWS, NEWCOMERS = 400, 3
@@ -67,3 +67,9 @@ def test_published_rosters_are_written_by_many_tasks(spark, tables, scratch_dir,
     sizes = sync.sync_rosters(spark, tables, output_dir=f"{scratch_dir}/out").first()
     assert sizes["team_rows"] == ROWS * (NEWCOMERS + 1)
     assert files_with_inserts(spark, f"{scratch_dir}/out/team_roster/version=*") > 1
+
+
+def test_streamed_rosters_are_written_by_many_tasks(spark, tables, scratch_dir, small_tasks):
+    sizes = streams.stream_sync_snapshots(spark, tables, work=f"{scratch_dir}/work").first()
+    assert sizes["team_rows"] == ROWS * (NEWCOMERS + 1)
+    assert files_with_inserts(spark, f"{scratch_dir}/work/rosters/team_roster/version=*") > 1
