@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import reconcile as rc
+from rollcall.operators.frames import counted, repeat_rows
 from rollcall.plans import inputs
 from rollcall.plans.sync import (
     DISTRO_COLUMNS,
@@ -18,13 +19,19 @@ from rollcall.plans.sync import (
 from rollcall.session import work_dir
 from rollcall.sources import keyed_store, snapshots
 
+# Between runs, the copies of a new team row stay one row with their number.
+COUNTED_TEAM_COLUMNS = [*TEAM_COLUMNS, "copies"]
+
 
 def _run_tables(distro, team, contacts, employees):
     d = rc.reconcile_distro(distro, contacts, employees)
     d = d.withColumn("_changed", F.col("_inserted") | _distro_changed())
-    t = rc.reconcile_team(team, contacts)
+    t = rc.reconcile_team(team, contacts, copies="copies")
     t = t.withColumn("_changed", F.col("_inserted") | ~F.col("status").eqNullSafe(F.col("_old_status")))
-    return d.select(*DISTRO_COLUMNS, "_inserted", "_changed"), t.select(*TEAM_COLUMNS, "_inserted", "_changed")
+    return (
+        d.select(*DISTRO_COLUMNS, "_inserted", "_changed"),
+        t.select(*COUNTED_TEAM_COLUMNS, "_inserted", "_changed"),
+    )
 
 
 def _same_rows(prev: DataFrame, new: DataFrame, changed_rows: int, inserted_rows: int) -> bool:
@@ -32,13 +39,17 @@ def _same_rows(prev: DataFrame, new: DataFrame, changed_rows: int, inserted_rows
 
     No changed row means equal. An insert adds a row and nothing is ever deleted,
     so the sizes differ. Otherwise (updates only, same size) rows could still have
-    swapped values, so the multisets are compared exactly.
+    swapped values, so the multisets are compared exactly. A column ``copies`` says how
+    often a row occurs.
     """
     if changed_rows == 0:
         return True
     if inserted_rows > 0:
         return False
-    return prev.exceptAll(new).isEmpty()
+    before, after = counted(prev, "copies"), counted(new, "copies")
+    both = before.unionByName(after.withColumn("copies", -F.col("copies")))
+    values = [c for c in both.columns if c != "copies"]
+    return both.groupBy(*values).agg(F.sum("copies").alias("copies")).where("copies <> 0").isEmpty()
 
 
 def sync_until_stable(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -48,7 +59,8 @@ def sync_until_stable(spark: SparkSession, tables_dir: str, work: str | None = N
     Renames of returning people only happen on the run after they are reactivated,
     so one run is not a fixpoint. Each run's rosters are committed under
     ``<work>/runs`` with a status row; a restart with the same ``work`` resumes
-    after the last completed run. Only the final rosters are published, under
+    after the last completed run. In them, the copies of a new team row are one row with
+    their number; they are made once, at the end. Only the final rosters are published, under
     ``output_dir`` (default ``<work>/final``). Returns one row: runs, stable and the
     sizes of the final rosters.
     """
@@ -57,13 +69,14 @@ def sync_until_stable(spark: SparkSession, tables_dir: str, work: str | None = N
     contacts = stage_once(spark, tables_dir, work, "staged")
     employees = inputs.table(spark, tables_dir, "employee_directory")
     distro = inputs.table(spark, tables_dir, "distro_roster").select(*DISTRO_COLUMNS)
-    team = inputs.table(spark, tables_dir, "team_roster").select(*TEAM_COLUMNS)
+    team = counted(inputs.table(spark, tables_dir, "team_roster").select(*TEAM_COLUMNS), "copies")
     runs, stable = 0, False
     last = snapshots.current_version(spark, runs_root)
     if last is not None:
         runs = int(last)
         distro = snapshots.read_version(spark, runs_root, "distro_roster", last).select(*DISTRO_COLUMNS)
-        team = snapshots.read_version(spark, runs_root, "team_roster", last).select(*TEAM_COLUMNS)
+        team = snapshots.read_version(spark, runs_root, "team_roster", last)
+        team = counted(team, "copies").select(*COUNTED_TEAM_COLUMNS)
         stable = bool(snapshots.read_version(spark, runs_root, "status", last).first()["stable"])
     if contacts.isEmpty() and runs == 0:
         runs, stable = 1, True
@@ -78,7 +91,7 @@ def sync_until_stable(spark: SparkSession, tables_dir: str, work: str | None = N
                 df.write.mode("overwrite").parquet(folder)
             written[name] = spark.read.parquet(folder)
         same = True
-        for name, prev, cols in (("distro_roster", distro, DISTRO_COLUMNS), ("team_roster", team, TEAM_COLUMNS)):
+        for name, prev, cols in (("distro_roster", distro, DISTRO_COLUMNS), ("team_roster", team, COUNTED_TEAM_COLUMNS)):
             stats = written[name].agg(
                 F.count(F.when(F.col("_changed"), 1)).alias("c"), F.count(F.when(F.col("_inserted"), 1)).alias("i")
             ).first()
@@ -86,8 +99,9 @@ def sync_until_stable(spark: SparkSession, tables_dir: str, work: str | None = N
         status = spark.createDataFrame([(runs, same)], "run int, stable boolean")
         snapshots.publish(spark, runs_root, {**written, "status": status}, version)
         distro = written["distro_roster"].select(*DISTRO_COLUMNS)
-        team = written["team_roster"].select(*TEAM_COLUMNS)
+        team = written["team_roster"].select(*COUNTED_TEAM_COLUMNS)
         stable = same
+    team = repeat_rows(team, "copies").select(*TEAM_COLUMNS)
     folders = snapshots.publish(spark, final_root, {"distro_roster": distro, "team_roster": team}, "final")
     counts = roster_counts(spark, spark.read.parquet(folders["distro_roster"]), spark.read.parquet(folders["team_roster"]))
     return counts.select(F.lit(runs).alias("runs"), F.lit(stable).alias("stable"), *counts.columns)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import frames
-from rollcall.plans import streams, sync
+from rollcall.plans import iterate, streams, sync
 from rollcall.sources import schemas
 
 ROWS, NEWCOMERS = 400, 3
@@ -73,3 +73,11 @@ def test_streamed_rosters_are_written_by_many_tasks(spark, tables, scratch_dir,
     sizes = streams.stream_sync_snapshots(spark, tables, work=f"{scratch_dir}/work").first()
     assert sizes["team_rows"] == ROWS * (NEWCOMERS + 1)
     assert files_with_inserts(spark, f"{scratch_dir}/work/rosters/team_roster/version=*") > 1
+
+
+def test_runs_keep_copies_counted(spark, tables, scratch_dir, small_tasks):
+    row = iterate.sync_until_stable(spark, tables, work=f"{scratch_dir}/work").first()
+    assert (row["runs"], row["stable"], row["team_rows"]) == (2, True, ROWS * (NEWCOMERS + 1))
+    for run in glob.glob(f"{scratch_dir}/work/runs/team_roster/version=*"):
+        assert spark.read.parquet(run).count() == ROWS + NEWCOMERS
+    assert files_with_inserts(spark, f"{scratch_dir}/work/final/team_roster/version=final") > 1
