@@ -15,7 +15,7 @@ from rollcall.session import cut_lineage
 _ROW_BITS = 33  # monotonically_increasing_id keeps the in-partition row index in its low 33 bits
 
 
-def with_line_numbers(df: DataFrame, order_by, name: str = "linenumber") -> DataFrame:
+def with_line_numbers(df: DataFrame, order_by, name: str = "linenumber", copies: str | None = None) -> DataFrame:
     """Contiguous zero-based row numbers in ``order_by`` order, as a default index gives.
 
     No single-partition window: the rows are range-partitioned and sorted, each row
@@ -25,6 +25,9 @@ def with_line_numbers(df: DataFrame, order_by, name: str = "linenumber") -> Data
     checkpointed first, so both uses see the same partitioning even if an executor
     is lost and a stage is recomputed. ``order_by`` must be unique for the numbering
     to be deterministic; ties are numbered in an arbitrary but consistent order.
+
+    ``copies`` names a column that says how many lines a row stands for; the row gets the
+    number of its first line.
     """
     cols = [order_by] if isinstance(order_by, (str, Column)) else list(order_by)
     indexed = cut_lineage(df.sort(*cols).withColumn("_rowid", F.monotonically_increasing_id()))
@@ -34,7 +37,10 @@ def with_line_numbers(df: DataFrame, order_by, name: str = "linenumber") -> Data
             "_idx": F.col("_rowid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
         }
     )
-    counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    if copies:
+        earlier = Window.partitionBy("_part").orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
+        indexed = indexed.withColumn("_idx", F.coalesce(F.sum(copies).over(earlier), F.lit(0)))
+    counts = indexed.groupBy("_part").agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),

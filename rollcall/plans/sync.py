@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import match_key
 from rollcall.operators import pipelines
 from rollcall.operators import reconcile as rc
-from rollcall.operators.frames import with_line_numbers
+from rollcall.operators.frames import repeat_rows, with_line_numbers
 from rollcall.plans import inputs
 from rollcall.session import cut_lineage, work_dir
 from rollcall.sources import snapshots
@@ -244,17 +244,23 @@ def team_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outcomes(counts, outcomes)
 
 
-def assign_ids(df: DataFrame, id_col: str, order_by, start: F.Column) -> DataFrame:
+def assign_ids(df: DataFrame, id_col: str, order_by, start: F.Column, copies: str | None = None) -> DataFrame:
     """Give rows with a NULL ``id_col`` ids start+1, start+2, ... in ``order_by`` order.
 
     ``start`` is a one-row scalar (such as the largest existing id). Numbering uses
     the distributed line numbers, never a single-partition window.
+
+    ``copies`` names a column that says how many rows a row without id stands for. Such a
+    row takes as many consecutive ids, and its copies are made after the sort.
     """
-    new = df.where(F.col(id_col).isNull())
-    numbered = with_line_numbers(new, order_by, "_n").withColumn(
-        id_col, (start + F.col("_n") + 1).cast("bigint")
-    ).drop("_n")
-    return df.where(F.col(id_col).isNotNull()).unionByName(numbered.select(*df.columns))
+    columns = [c for c in df.columns if c != copies]
+    numbered = with_line_numbers(df.where(F.col(id_col).isNull()), order_by, "_n", copies)
+    line = F.col("_n")
+    if copies:
+        numbered = repeat_rows(numbered, copies, "_nth")
+        line = line + F.col("_nth")
+    numbered = numbered.withColumn(id_col, (start + line + 1).cast("bigint"))
+    return df.where(F.col(id_col).isNotNull()).select(*columns).unionByName(numbered.select(*columns))
 
 
 def assign_cat_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,10 +269,11 @@ def assign_cat_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     New rows are numbered in (email, full_name, initials, phone) order, NULL first.
     """
     team = inputs.table(spark, tables_dir, "team_roster")
-    synced = cut_lineage(pipelines.sync_team(team, inputs.contacts(spark, tables_dir)).select(*TEAM_COLUMNS))
+    synced = pipelines.sync_team(team, inputs.contacts(spark, tables_dir), copies="copies")
+    synced = cut_lineage(synced.select(*TEAM_COLUMNS, "copies"))
     start = team.agg(F.coalesce(F.max("cat_id"), F.lit(0)).alias("m")).scalar()
     order = [F.col(c).asc_nulls_first() for c in ["email", "full_name", "initials", "phone"]]
-    return assign_ids(synced, "cat_id", order, start)
+    return assign_ids(synced, "cat_id", order, start, "copies")
 
 
 def pending_renames(spark: SparkSession, tables_dir: str) -> DataFrame:

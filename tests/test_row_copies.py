@@ -81,3 +81,11 @@ def test_runs_keep_copies_counted(spark, tables, scratch_dir, small_tasks):
     for run in glob.glob(f"{scratch_dir}/work/runs/team_roster/version=*"):
         assert spark.read.parquet(run).count() == ROWS + NEWCOMERS
     assert files_with_inserts(spark, f"{scratch_dir}/work/final/team_roster/version=final") > 1
+
+
+def test_copies_take_consecutive_ids(spark, small_tasks):
+    people = [(None, "b", 3), (7, "z", 1), (None, "c", 450), (None, None, 2), (None, "a", 1), (None, "a", 2)]
+    df = spark.createDataFrame(people, "id bigint, name string, copies bigint")
+    out = sync.assign_ids(df, "id", [F.col("name").asc_nulls_first()], F.lit(10), "copies")
+    names = [None] * 2 + ["a"] * 3 + ["b"] * 3 + ["c"] * 450
+    assert sorted(out.collect()) == [(7, "z"), *((11 + i, name) for i, name in enumerate(names))]
