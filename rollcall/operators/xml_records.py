@@ -78,16 +78,20 @@ def _batches(rows, schema):
         yield pa.RecordBatch.from_arrays([pa.array(cols[f.name], type=f.type) for f in schema], schema=schema)
 
 
+def _texts(batches):
+    """(doc_id, xml) of each document; only one text at a time becomes a Python string."""
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id"), batch.column("xml")):
+            yield doc_id.as_py(), text.as_py()
+
+
 def _per_document(docs: DataFrame, emit, ddl: str, arrow_schema) -> DataFrame:
     """Run ``emit(doc_id, root_or_None)`` -> rows over every document, in Arrow batches."""
 
     def run(batches):
         def rows():
-            for batch in batches:
-                ids = batch.column("doc_id").to_pylist()
-                texts = batch.column("xml").to_pylist()
-                for doc_id, text in zip(ids, texts):
-                    yield from emit(doc_id, parse(text))
+            for doc_id, text in _texts(batches):
+                yield from emit(doc_id, parse(text))
 
         yield from _batches(rows(), arrow_schema)
 
