@@ -62,23 +62,33 @@ def counted(df: DataFrame, copies: str) -> DataFrame:
     return df if copies in df.columns else df.withColumn(copies, F.lit(1).cast("bigint"))
 
 
-def repeat_rows(df: DataFrame, copies: str, index: str | None = None) -> DataFrame:
-    """Each row as often as its column ``copies`` says, without that column.
+def deal_copies(df: DataFrame, copies: str) -> DataFrame:
+    """The rows of ``df``, dealt to as many tasks as the copies they stand for need.
 
     A few small rows can stand for very many copies, and the size of the rows does not show
-    it. So the rows are stored, their copies are summed, and pieces of at most
-    COPIES_PER_PIECE copies are dealt to as many tasks as the copies need. ``index`` names a
-    column for the zero-based number of each copy.
+    it. So the rows are stored, their column ``copies`` is summed, and rows with many copies
+    are split into pieces of at most COPIES_PER_PIECE. ``_first`` is the zero-based number of
+    a piece's first copy, ``copies`` the size of the piece.
     """
     kept = cut_lineage(df.where(F.col(copies) > 0))
     total = kept.agg(F.sum(copies)).first()[0] or 0
     tasks = -(-total // ROWS_PER_TASK)
-    first, last, number = F.lit(0).cast("bigint"), F.col(copies) - 1, index or "_copy"
-    if tasks > 1:
-        step = F.lit(COPIES_PER_PIECE).cast("bigint")
-        kept = kept.withColumn("_first", F.explode(F.sequence(first, last, step))).repartition(tasks)
-        first, last = F.col("_first"), F.least(last, F.col("_first") + step - 1)
-    made = kept.withColumn(number, F.explode(F.sequence(first, last)))
+    first = F.lit(0).cast("bigint")
+    if tasks <= 1:
+        return kept.withColumn("_first", first)
+    step = F.lit(COPIES_PER_PIECE).cast("bigint")
+    pieces = kept.withColumn("_first", F.explode(F.sequence(first, F.col(copies) - 1, step)))
+    return pieces.withColumn(copies, F.least(F.col(copies) - F.col("_first"), step)).repartition(tasks)
+
+
+def repeat_rows(df: DataFrame, copies: str, index: str | None = None) -> DataFrame:
+    """Each row as often as its column ``copies`` says, without that column.
+
+    The copies are made in as many tasks as they need (``deal_copies``). ``index`` names a
+    column for the zero-based number of each copy.
+    """
+    first = F.col("_first")
+    made = deal_copies(df, copies).withColumn(index or "_copy", F.explode(F.sequence(first, first + F.col(copies) - 1)))
     return made.drop(copies, "_first", "_copy")
 
 

@@ -56,8 +56,11 @@ def _sync_one(spark, tables_dir, output_dir, name, strict, which):
         table = "distro_roster"
     else:
         team = inputs.table(spark, tables_dir, "team_roster")
-        new = pipelines.sync_team(team, contacts, strict, skew_share=SKEW_SHARE).select(*TEAM_COLUMNS)
-        table = "team_roster"
+        new = pipelines.sync_team(team, contacts, strict, skew_share=SKEW_SHARE, copies="copies")
+        snapshots.publish(spark, root, {"team_roster": new.select(*TEAM_COLUMNS, "copies")}, version, "copies")
+        # Files of copies are small however many rows they hold, so few tasks would read them.
+        published = snapshots.read_counted(spark, root, "team_roster", version, "copies")
+        return repeat_rows(published, "copies").select(*TEAM_COLUMNS)
     folders = snapshots.publish(spark, root, {table: new}, version)
     return spark.read.parquet(folders[table])
 

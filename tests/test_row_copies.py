@@ -1,6 +1,7 @@
 """New team members whose initials many rows share: their copies are counted, then made in many tasks."""
 
 import glob
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import frames
 from rollcall.plans import iterate, streams, sync
-from rollcall.sources import schemas
+from rollcall.sources import schemas, snapshots
 
 ROWS, NEWCOMERS = 400, 3
 EXPORTED_AT = datetime(2024, 1, 1)
@@ -63,6 +64,31 @@ def test_team_snapshot_is_written_by_many_tasks(spark, tables, scratch_dir, smal
     assert files_with_inserts(spark, f"{scratch_dir}/out/team_roster/version=*") > 1
 
 
+def test_team_snapshot_is_returned_by_many_tasks(spark, tables, small_tasks):
+    made = made_in(sync.sync_team(spark, tables))
+    assert sum(made) == ROWS * NEWCOMERS and max(made) <= ROWS
+
+
+def test_copied_rows_are_written_whole(spark, scratch_dir, small_tasks):
+    rows = [(1, "a", 1), (None, None, 450), (3, "b", 0), (None, "c", 2)]
+    df = spark.createDataFrame(rows, "id bigint, name string, copies bigint")
+    none = df.where("copies > 999")
+    snapshots.publish(spark, scratch_dir, {"t": df, "empty": none}, "1", "copies")
+    assert snapshots.read_version(spark, scratch_dir, "empty", "1").collect() == []
+    found = snapshots.read_version(spark, scratch_dir, "t", "1")
+    assert found.columns == ["id", "name"]
+    assert Counter(map(tuple, found.collect())) == {(1, "a"): 1, (None, None): 450, (None, "c"): 2}
+
+
+def test_stopped_write_of_copied_rows_leaves_no_rows(spark, scratch_dir):
+    df = spark.createDataFrame([(1, 3)], "id bigint, copies bigint")
+    df.select("id").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        snapshots.table_folder(scratch_dir, "t", "1")
+    )
+    snapshots.publish(spark, scratch_dir, {"t": df}, "1", "copies")
+    assert snapshots.read_version(spark, scratch_dir, "t", "1").count() == 3
+
+
 def test_published_rosters_are_written_by_many_tasks(spark, tables, scratch_dir, small_tasks):
     sizes = sync.sync_rosters(spark, tables, output_dir=f"{scratch_dir}/out").first()
     assert sizes["team_rows"] == ROWS * (NEWCOMERS + 1)
