@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import reconcile as rc
-from rollcall.operators.frames import counted, repeat_rows
+from rollcall.operators.frames import counted
 from rollcall.plans import inputs
 from rollcall.plans.sync import (
     DISTRO_COLUMNS,
@@ -101,9 +101,9 @@ def sync_until_stable(spark: SparkSession, tables_dir: str, work: str | None = N
         distro = written["distro_roster"].select(*DISTRO_COLUMNS)
         team = written["team_roster"].select(*COUNTED_TEAM_COLUMNS)
         stable = same
-    team = repeat_rows(team, "copies").select(*TEAM_COLUMNS)
-    folders = snapshots.publish(spark, final_root, {"distro_roster": distro, "team_roster": team}, "final")
-    counts = roster_counts(spark, spark.read.parquet(folders["distro_roster"]), spark.read.parquet(folders["team_roster"]))
+    folders = snapshots.publish(spark, final_root, {"distro_roster": distro, "team_roster": team}, "final", "copies")
+    team = snapshots.read_counted(spark, final_root, "team_roster", "final", "copies")
+    counts = roster_counts(spark, spark.read.parquet(folders["distro_roster"]), team)
     return counts.select(F.lit(runs).alias("runs"), F.lit(stable).alias("stable"), *counts.columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import match_key
 from rollcall.operators import pipelines
 from rollcall.operators import reconcile as rc
-from rollcall.operators.frames import repeat_rows, with_line_numbers
+from rollcall.operators.frames import counted, repeat_rows, with_line_numbers
 from rollcall.plans import inputs
 from rollcall.session import cut_lineage, work_dir
 from rollcall.sources import snapshots
@@ -86,16 +86,20 @@ def sync_team_strict(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def roster_counts(spark: SparkSession, distro: DataFrame, team: DataFrame) -> DataFrame:
-    """One row describing two rosters: sizes, active, enriched, renamed, inactive."""
+    """One row describing two rosters: sizes, active, enriched, renamed, inactive.
+
+    A column ``copies`` of ``team`` says how often a row counts.
+    """
     d = distro.agg(
         F.count(F.lit(1)).alias("distro_rows"),
         F.count(F.when(F.col("active") == 1, 1)).alias("distro_active"),
         F.count("employee_id").alias("with_employee_id"),
         F.count("maiden_name").alias("with_maiden_name"),
     )
-    t = team.agg(
-        F.count(F.lit(1)).alias("team_rows"),
-        F.count(F.when(match_key("status") == "inactive", 1)).alias("team_inactive"),
+    inactive = F.when(match_key("status") == "inactive", F.col("copies"))
+    t = counted(team, "copies").agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("team_rows"),
+        F.coalesce(F.sum(inactive), F.lit(0)).alias("team_inactive"),
     )
     # Two one-row aggregates side by side: a join on a constant of one row each.
     return d.withColumn("_one", F.lit(1)).join(t.withColumn("_one", F.lit(1)), "_one").drop("_one")
@@ -113,8 +117,8 @@ def publish_rosters(spark, tables_dir, root, version, strict):
     new_distro = pipelines.sync_distro(distro, contacts, employees, strict, present, SKEW_SHARE).select(
         *DISTRO_COLUMNS
     )
-    new_team = pipelines.sync_team(team, contacts, strict, present, SKEW_SHARE).select(*TEAM_COLUMNS)
-    return snapshots.publish(spark, root, {"distro_roster": new_distro, "team_roster": new_team}, version)
+    new_team = pipelines.sync_team(team, contacts, strict, present, SKEW_SHARE, "copies").select(*TEAM_COLUMNS, "copies")
+    return snapshots.publish(spark, root, {"distro_roster": new_distro, "team_roster": new_team}, version, "copies")
 
 
 def sync_rosters(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -129,9 +133,8 @@ def sync_rosters(spark: SparkSession, tables_dir: str, output_dir: str | None =
     root = output_dir or work_dir(spark, "sync_rosters_strict" if strict else "sync_rosters")
     version = version or new_version()
     folders = publish_rosters(spark, tables_dir, root, version, strict)
-    return roster_counts(
-        spark, spark.read.parquet(folders["distro_roster"]), spark.read.parquet(folders["team_roster"])
-    )
+    team = snapshots.read_counted(spark, root, "team_roster", version, "copies")
+    return roster_counts(spark, spark.read.parquet(folders["distro_roster"]), team)
 
 
 def sync_rosters_strict(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

@@ -54,6 +54,11 @@ def files_with_inserts(spark, folder) -> int:
     return found.select(F.input_file_name()).distinct().count()
 
 
+def counted_rows(spark, folder) -> int:
+    """Rows that later steps read in place of all copies."""
+    return spark.read.parquet(*glob.glob(f"{folder}/team_roster_counted/version=*")).count()
+
+
 def test_changes_make_copies_in_many_tasks(spark, tables, small_tasks):
     made = made_in(sync.team_changes(spark, tables).where("change = 'insert'"))
     assert sum(made) == ROWS * NEWCOMERS and max(made) <= ROWS
@@ -93,6 +98,7 @@ def test_published_rosters_are_written_by_many_tasks(spark, tables, scratch_dir,
     sizes = sync.sync_rosters(spark, tables, output_dir=f"{scratch_dir}/out").first()
     assert sizes["team_rows"] == ROWS * (NEWCOMERS + 1)
     assert files_with_inserts(spark, f"{scratch_dir}/out/team_roster/version=*") > 1
+    assert counted_rows(spark, f"{scratch_dir}/out") == ROWS + NEWCOMERS
 
 
 def test_streamed_rosters_are_written_by_many_tasks(spark, tables, scratch_dir, small_tasks):
