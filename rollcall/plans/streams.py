@@ -84,7 +84,7 @@ def stream_sync_snapshots(spark: SparkSession, tables_dir: str, work: str | None
         d, t = distro, team
     else:
         d = snapshots.read_version(spark, root, "distro_roster", version)
-        t = snapshots.read_version(spark, root, "team_roster", version)
+        t = snapshots.read_counted(spark, root, "team_roster", version, "copies")
     from pyspark.sql import functions as F
 
     exports = spark.read.json(f"{root}/_manifests").select("version").distinct().count() if version else 0

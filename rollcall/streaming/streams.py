@@ -150,9 +150,9 @@ def start_roster_sync(spark: SparkSession, exports: DataFrame, distro: DataFrame
             d, t = distro, team
         else:
             d = snapshots.read_version(spark, root, "distro_roster", current)
-            t = snapshots.read_version(spark, root, "team_roster", current)
+            t = snapshots.read_counted(spark, root, "team_roster", current, "copies")
         new_d = pipelines.sync_distro(d, contacts, employees, strict).select(*distro.columns)
-        new_t = pipelines.sync_team(t, contacts, strict).select(*team.columns)
-        snapshots.publish(spark, root, {"distro_roster": new_d, "team_roster": new_t}, version)
+        new_t = pipelines.sync_team(t, contacts, strict, copies="copies").select(*team.columns, "copies")
+        snapshots.publish(spark, root, {"distro_roster": new_d, "team_roster": new_t}, version, "copies")
 
     return _writer(exports, checkpoint, available_now).foreachBatch(sync).start()

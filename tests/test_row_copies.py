@@ -105,6 +105,7 @@ def test_streamed_rosters_are_written_by_many_tasks(spark, tables, scratch_dir,
     sizes = streams.stream_sync_snapshots(spark, tables, work=f"{scratch_dir}/work").first()
     assert sizes["team_rows"] == ROWS * (NEWCOMERS + 1)
     assert files_with_inserts(spark, f"{scratch_dir}/work/rosters/team_roster/version=*") > 1
+    assert counted_rows(spark, f"{scratch_dir}/work/rosters") == ROWS + NEWCOMERS
 
 
 def test_runs_keep_copies_counted(spark, tables, scratch_dir, small_tasks):
